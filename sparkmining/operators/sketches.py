@@ -1,0 +1,62 @@
+"""Bounded-memory frequency summaries.
+
+``frequent_items`` keeps a Misra-Gries summary of at most ``counters`` keys per
+task. Each Arrow batch is counted exactly and merged into the summary; when the
+summary grows past ``counters`` keys, the (counters+1)-th largest count is
+subtracted from all and non-positive keys are dropped. Such summaries are
+mergeable (Agarwal et al., "Mergeable Summaries", PODS 2012): summing the
+per-task summaries undercounts any key by at most N / (counters + 1), where N is
+the number of input rows.
+"""
+
+from __future__ import annotations
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def _summary_fn(counters: int):
+    def summarize(batches):
+        keys = pa.array([], pa.string())
+        counts = pa.array([], pa.int64())
+        for batch in batches:
+            vc = pc.value_counts(batch.column(0).drop_null())
+            if len(vc) == 0:
+                continue
+            table = pa.table(
+                {"k": pa.concat_arrays([keys, vc.field("values").cast(pa.string())]),
+                 "c": pa.concat_arrays([counts, vc.field("counts").cast(pa.int64())])}
+            )
+            summed = table.group_by("k").aggregate([("c", "sum")])
+            keys, counts = summed.column("k").combine_chunks(), summed.column("c_sum").combine_chunks()
+            if len(keys) > counters:
+                order = pc.array_sort_indices(counts, order="descending")
+                threshold = counts[order[counters].as_py()].as_py()
+                keep = pc.greater(counts, threshold)
+                keys = pc.filter(keys, keep)
+                counts = pc.subtract(pc.filter(counts, keep), threshold)
+        if len(keys):
+            yield pa.RecordBatch.from_arrays([keys, counts], names=["key", "count"])
+
+    return summarize
+
+
+def frequent_items(df: DataFrame, col: str, k: int, counters: int = 5000) -> DataFrame:
+    """Estimated top ``k`` values of ``col`` with their counts (``estimate``).
+
+    Estimates never exceed the true count and fall short by at most
+    N / (counters + 1). Each task holds at most ``counters`` keys plus one
+    batch's distinct values; the merge is a distributed sum over per-task
+    summaries, and only the final top ``k`` is ordered.
+    """
+    partial = df.select(F.col(col).cast("string")).mapInArrow(
+        _summary_fn(counters), "key string, count long"
+    )
+    merged = partial.groupBy("key").agg(F.sum("count").alias("estimate"))
+    return (
+        merged.orderBy(F.desc("estimate"), F.col("key"))
+        .limit(k)
+        .select(F.col("key").alias(col), F.col("estimate").cast("long").alias("estimate"))
+    )
