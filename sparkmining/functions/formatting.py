@@ -48,7 +48,7 @@ def plain_decimal(c: Column | str) -> Column:
     right_raw = F.when(
         point >= 0, F.substring(digits, 1, 100000).substr(point + 1, F.lit(100000))
     ).otherwise(F.concat(F.expr("repeat('0', 400)").substr(F.lit(1), -point), digits))
-    right = F.regexp_replace(right_raw, "0+$", "")
+    right = F.regexp_replace(right_raw, r"0+\z", "")
     plain = F.concat(left, F.lit("."), F.when(right == "", F.lit("0")).otherwise(right))
     signed = F.when(neg, F.concat(F.lit("-"), plain)).otherwise(plain)
     special = s.isin("NaN", "Infinity", "-Infinity")

@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Java regex note: `\z` anchors at the very end; `$` would also match before a final line terminator.
 # Suffixes of segmented corpus files; one of them, at the very end, is removed
 # to name the document.
 SEGMENTED_SUFFIXES = (".txt.segmented", ".TXT.segmented")
 
 # A finite decimal number: optional sign, digits with an optional fraction (or a
 # bare fraction), optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Characters Java's String.trim removes: every code point up to U+0020.
-_CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 _MAX_DOUBLE = 1.7976931348623157e308
 

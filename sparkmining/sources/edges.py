@@ -16,7 +16,7 @@ EDGE_COLUMNS = ["file_name", "line_no", "src", "dst"]
 REJECT_COLUMNS = ["file_name", "line_no", "line", "reason"]
 
 # Numeric ids: 1 to 18 ASCII digits, so every id fits a signed 64-bit integer.
-_NUMERIC_ID = r"^[0-9]{1,18}$"
+_NUMERIC_ID = r"^[0-9]{1,18}\z"
 
 
 def parse_edge_lines(lines: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def parse_edge_lines(lines: DataFrame) -> DataFrame:
         .when(F.size(fields) < 2, F.lit("too_few_fields"))
         .when((src == "") | (dst == ""), F.lit("empty_id"))
     )
-    followed_at = F.when(epoch.rlike(r"^[0-9]{1,12}$"), F.timestamp_seconds(epoch.cast("long")))
+    followed_at = F.when(epoch.rlike(r"^[0-9]{1,12}\z"), F.timestamp_seconds(epoch.cast("long")))
     return lines.select(
         "*",
         src.alias("src"),

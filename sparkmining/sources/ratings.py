@@ -37,7 +37,7 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
         .when(rating.isNull(), F.lit("bad_score"))
     )
     rated_at = F.when(
-        epoch.rlike(r"^[0-9]{1,12}$"), F.timestamp_seconds(epoch.cast("long"))
+        epoch.rlike(r"^[0-9]{1,12}\z"), F.timestamp_seconds(epoch.cast("long"))
     )
     return lines.select(
         "*",
@@ -83,7 +83,7 @@ def rating_line_counts(parsed: DataFrame) -> DataFrame:
 def _int_id(c: Column) -> Column:
     """An ASCII-digit id below 2^31 as an int (leading zeros ignored), else null."""
     stripped = F.regexp_replace(c, "^0+", "")
-    fits = c.rlike("^[0-9]+$") & (F.length(stripped) <= 10)
+    fits = c.rlike(r"^[0-9]+\z") & (F.length(stripped) <= 10)
     value = F.when(stripped == "", F.lit(0)).otherwise(stripped.try_cast("long"))
     return F.when(fits & (value < _INT_LIMIT), value.cast("int"))
 
