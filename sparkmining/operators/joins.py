@@ -52,17 +52,37 @@ def split_join(
 ) -> DataFrame:
     """Inner equi-join on ``key`` with hot keys of ``left`` split into slices.
 
+    One aggregation finds the keys of ``left`` with more than ``slice_rows``
+    rows. Without any, this is a plain join. Otherwise rows of cold keys join
+    normally and only the hot keys' rows take the sliced path: their left rows
+    are spread over ceil(n / slice_rows) slices by hash and their right rows
+    are copied to every slice. The hot-key list is broadcast when its size is
+    within ``HOT_KEY_LIMIT``; beyond that, every key is sliced through a
+    shuffled lookup of its slice count.
+
     The result has ``key`` once, then the other columns of ``left`` and
     ``right`` (which must not share names besides ``key``).
     """
-    hot = broadcast_if_small(hot_keys(left, key, slice_rows), HOT_KEY_LIMIT)
+    hot = hot_keys(left, key, slice_rows)
+    n_hot = hot.limit(HOT_KEY_LIMIT + 1).count()
+    if n_hot == 0:
+        return left.join(right, key)
+    if n_hot > HOT_KEY_LIMIT:
+        return _sliced(left, right, key, hot, only_hot=False)
+    listed = F.broadcast(hot)
+    cold = left.join(listed, key, "left_anti").join(right.join(listed, key, "left_anti"), key)
+    return cold.unionByName(_sliced(left.join(listed, key, "left_semi"), right, key, listed, only_hot=True))
+
+
+def _sliced(left: DataFrame, right: DataFrame, key: str, slices: DataFrame, only_hot: bool) -> DataFrame:
+    """Join with each key's rows cut into its number of slices (1 when unlisted)."""
     n_slices = F.coalesce(F.col("_slices"), F.lit(1).cast("long"))
     left_cols = [c for c in left.columns if c != key]
-    lhs = left.join(hot, key, "left").select(
+    lhs = left.join(slices, key, "left").select(
         key, *left_cols, F.pmod(F.xxhash64(*left_cols), n_slices).alias("_slice")
     )
     right_cols = [c for c in right.columns if c != key]
-    rhs = right.join(hot, key, "left").select(
+    rhs = right.join(slices, key, "inner" if only_hot else "left").select(
         key, *right_cols, F.explode(F.sequence(F.lit(0).cast("long"), n_slices - 1)).alias("_slice")
     )
     return lhs.join(rhs, [key, "_slice"]).drop("_slice")

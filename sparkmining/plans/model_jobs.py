@@ -62,7 +62,8 @@ def _split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _train_model(spark: SparkSession, tables_dir: str):
     split = _split(spark, tables_dir).persist()
-    model = alsops.train_als(split.filter(F.col("split") == "train"))
+    blocks = alsops.default_blocks(spark, split.count())
+    model = alsops.train_als(split.filter(F.col("split") == "train"), blocks=blocks)
     return split, model
 
 
@@ -98,7 +99,8 @@ def _fit_best(spark: SparkSession, tables_dir: str, out: str):
     alsops.split_sizes(split).write.mode("error").json(f"{out}/split_sizes")
     trials = save_table(alsops.tune(split), f"{out}/trials")
     best = alsops.best_trial(trials)
-    model = alsops.train_als(als, best["rank"], best["reg"], best["iters"])
+    blocks = alsops.default_blocks(spark, als.count())
+    model = alsops.train_als(als, best["rank"], best["reg"], best["iters"], blocks=blocks)
     alsops.factors(model).write.mode("error").parquet(f"{out}/factors")
     chosen = trials.filter(F.col("grid_index") == best["grid_index"])
     return als, model, chosen
@@ -139,7 +141,7 @@ def als_implicit_train_eval(spark: SparkSession, tables_dir: str) -> DataFrame:
     split = _split(spark, tables_dir).persist()
     train = alsops.center_ratings(split.filter(F.col("split") == "train"))
     test = alsops.binarize_ratings(alsops.center_ratings(split.filter(F.col("split") == "test")))
-    model = alsops.train_als(train, implicit=True)
+    model = alsops.train_als(train, implicit=True, blocks=alsops.default_blocks(spark, split.count()))
     scored = model.transform(test).select(F.col("prediction").cast("double"), "label")
     return alsops.rmse(scored, clamp=True, label="label")
 
