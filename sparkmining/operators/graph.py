@@ -91,8 +91,12 @@ def oriented_edges(simple: DataFrame) -> DataFrame:
 
 
 def triangles(simple: DataFrame) -> DataFrame:
-    """Every triangle once, as sorted ids a < b < c."""
-    return _triangles_from(oriented_edges(simple))
+    """Every triangle once, as sorted ids a < b < c.
+
+    The oriented edge list feeds three sides of the listing and the hot-key
+    check, so it is stored once instead of recomputing degrees and joins.
+    """
+    return _triangles_from(cut_lineage(oriented_edges(simple)))
 
 
 def _triangles_from(oriented: DataFrame, fraction: float = 1.0, seed: int = 0) -> DataFrame:
@@ -165,22 +169,39 @@ def edge_support(simple: DataFrame) -> DataFrame:
     )
 
 
-def k_truss(simple: DataFrame, k: int = 4, max_rounds: int = 1000) -> DataFrame:
+def _triangle_sides(tri: DataFrame) -> DataFrame:
+    """The three edges of each triangle: src, dst (src < dst)."""
+    return tri.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("a").alias("src"), F.col("b").alias("dst")),
+                F.struct(F.col("a").alias("src"), F.col("c").alias("dst")),
+                F.struct(F.col("b").alias("src"), F.col("c").alias("dst")),
+            )
+        ).alias("e")
+    ).select("e.src", "e.dst")
+
+
+def k_truss(simple: DataFrame, k: int = 4, max_rounds: int = 100_000) -> DataFrame:
     """Edges of the k-truss with their support inside it.
 
-    Repeatedly drops edges in fewer than k - 2 triangles of the remaining graph
-    until none is dropped. Each round's edge set is checkpointed so lineage and
-    plans stay short.
+    Triangles are listed once. Each round counts every edge's surviving
+    triangles, and the triangles touching an edge below k - 2 are dropped;
+    triangles only ever disappear, so no round lists triangles again. The
+    surviving triangles are checkpointed each round to keep plans short.
     """
-    current = cut_lineage(simple.select("src", "dst"))
+    if k <= 2:
+        return edge_support(simple)
+    alive = cut_lineage(triangles(simple))
     for _ in range(max_rounds):
-        supported = cut_lineage(edge_support(current))
-        n_before = supported.count()
-        kept = supported.filter(F.col("support") >= k - 2)
-        n_after = kept.count()
-        if n_after == n_before:
-            return supported
-        current = kept.select("src", "dst")
+        support = _triangle_sides(alive).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("support"))
+        weak = support.filter(F.col("support") < k - 2).select("src", "dst")
+        if weak.limit(1).count() == 0:
+            return support.select("src", "dst", F.col("support").cast("long"))
+        for x, y in (("a", "b"), ("a", "c"), ("b", "c")):
+            gone = weak.select(F.col("src").alias(x), F.col("dst").alias(y))
+            alive = alive.join(gone, [x, y], "left_anti")
+        alive = cut_lineage(alive)
     raise RuntimeError(f"k-truss did not settle in {max_rounds} rounds")
 
 
@@ -271,7 +292,8 @@ def partitioned_triangle_count(simple: DataFrame, buckets: int, width: int) -> D
     tri = triangles(simple)
     bk = [F.floor(F.col(c) / width).cast("int") for c in ("a", "b", "c")]
     sets = F.array_sort(F.array(*bk))
-    per_set = (
+    # At most buckets^3 rows: stored once, then checked and spread cheaply.
+    per_set = cut_lineage(
         tri.select(sets.alias("s"))
         .groupBy("s")
         .agg(F.count(F.lit(1)).alias("n"))

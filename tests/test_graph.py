@@ -98,10 +98,23 @@ def test_support_clustering_truss_agree(spark):
     lcc = graph.local_clustering(simple).collect()
     assert sum(r["triangles"] for r in lcc) == 3 * total
     truss = graph.k_truss(simple, 4).collect()
-    kept = {(r["src"], r["dst"]) for r in truss}
-    for r in truss:
-        assert r["support"] >= 2
-    assert brute_triangles(list(kept)) * 3 == sum(r["support"] for r in truss)
+    kept = {(r["src"], r["dst"]): r["support"] for r in truss}
+    assert kept == brute_truss({(r["src"], r["dst"]) for r in simple.collect()}, 4)
+
+
+def brute_truss(edges, k):
+    """Peel edges in fewer than k - 2 triangles until none is left to peel."""
+    edges = set(edges)
+    while True:
+        adj = {}
+        for a, b in edges:
+            adj.setdefault(a, set()).add(b)
+            adj.setdefault(b, set()).add(a)
+        support = {(a, b): len(adj[a] & adj[b]) for a, b in edges}
+        weak = {e for e, s in support.items() if s < k - 2}
+        if not weak:
+            return support
+        edges -= weak
 
 
 @settings(max_examples=8, deadline=None)
