@@ -60,3 +60,42 @@ def frequent_items(df: DataFrame, col: str, k: int, counters: int = 5000) -> Dat
         .limit(k)
         .select(F.col("key").alias(col), F.col("estimate").cast("long").alias("estimate"))
     )
+
+
+# Bottom-k size of the distinct-count sketch: relative standard error is about
+# 1 / sqrt(k - 2), 0.5% here.
+DISTINCT_SKETCH_K = 40_000
+
+
+def _bottom_k_fn(k: int):
+    import numpy as np
+
+    def smallest(batches):
+        kept = np.empty(0, dtype=np.int64)
+        for batch in batches:
+            values = batch.column(0).drop_null().to_numpy(zero_copy_only=False).astype(np.int64)
+            kept = np.unique(np.concatenate([kept, values]))[:k]
+        if len(kept):
+            yield pa.RecordBatch.from_arrays([pa.array(kept, pa.int64())], names=["h"])
+
+    return smallest
+
+
+def distinct_count_estimate(df: DataFrame, col: str, k: int = DISTINCT_SKETCH_K) -> DataFrame:
+    """One row ``estimate``: the number of distinct values of ``col``, estimated.
+
+    A k-minimum-values sketch (Bar-Yossef et al., 2002; Beyer et al., 2007):
+    every task keeps the k smallest distinct 64-bit hashes it sees, the union of
+    those is cut to the global k smallest, and the estimate is (k - 1) / u_k
+    with u_k the k-th smallest hash scaled to [0, 1). Below k distinct values
+    the count is exact. Only k hashes per task cross the shuffle, and the result
+    does not depend on row order or partitioning.
+    """
+    hashed = df.select(F.xxhash64(F.col(col)).alias("h")).filter(F.col(col).isNotNull())
+    partial = hashed.mapInArrow(_bottom_k_fn(k), "h long")
+    bottom = partial.distinct().orderBy("h").limit(k)
+    scaled = (F.max("h").cast("double") + F.lit(2.0**63)) / F.lit(2.0**64)
+    n = F.count(F.lit(1))
+    return bottom.agg(
+        F.when(n < k, n).otherwise(F.round(F.lit(float(k - 1)) / scaled).cast("long")).alias("estimate")
+    )

@@ -6,14 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmining.operators import als as alsops
-from sparkmining.operators import matrix
+from sparkmining.operators import matrix, sketches
 from sparkmining.session import new_run_dir, save_table
 from sparkmining.sources import ratings as rsrc
 from sparkmining.sources import text_sinks
 
-# Relative standard error asked of the distinct-count sketches (HLL++).
-APPROX_RSD = 0.004
-
 
 def als_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rsrc.als_ratings(rsrc.read_ratings(spark, tables_dir))
@@ -32,12 +29,16 @@ def _summary(als: DataFrame) -> DataFrame:
 
 
 def approx_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exact rating count; user and item counts from HyperLogLog++ sketches."""
-    return als_ratings(spark, tables_dir).agg(
-        F.count(F.lit(1)).alias("n_ratings"),
-        F.approx_count_distinct("user_id", APPROX_RSD).alias("n_users"),
-        F.approx_count_distinct("item_id", APPROX_RSD).alias("n_items"),
-    )
+    """Exact rating count; user and item counts from bottom-k distinct sketches.
+
+    Three one-row results come back to the driver and form the answer row.
+    """
+    als = als_ratings(spark, tables_dir).persist()
+    n = als.count()
+    users = sketches.distinct_count_estimate(als, "user_id").first()["estimate"]
+    items = sketches.distinct_count_estimate(als, "item_id").first()["estimate"]
+    als.unpersist()
+    return spark.createDataFrame([(n, users, items)], "n_ratings long, n_users long, n_items long")
 
 
 def split_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:

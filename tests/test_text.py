@@ -143,3 +143,11 @@ def test_conjunctive_search(spark):
     )
     got = sorted(tuple(r) for r in text.conjunctive_search(tf, queries).collect())
     assert got == [(1, "a", 3), (1, "b", 2), (2, "b", 1), (2, "c", 2)]
+
+
+def test_distinct_sketch(spark):
+    df = spark.createDataFrame([(i % 30_000,) for i in range(90_000)], "x long").repartition(6)
+    small = sketches.distinct_count_estimate(df, "x", k=40_000).first()["estimate"]
+    assert small == 30_000
+    est = sketches.distinct_count_estimate(df, "x", k=4_000).first()["estimate"]
+    assert abs(est - 30_000) <= 0.08 * 30_000
