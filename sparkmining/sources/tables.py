@@ -55,9 +55,14 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables of raw lines, which grow with the data; the cell tables are small logs.
+LINE_TABLES = ("corpus_lines", "rating_lines", "edge_lines")
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one of the raw tables from ``tables_dir`` with its declared schema."""
-    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name)))
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
+    return spread(df) if name in LINE_TABLES else df
 
 
 def spread(df: DataFrame) -> DataFrame:
