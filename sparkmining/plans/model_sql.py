@@ -74,3 +74,18 @@ SELECT item_id, CAST(timezone('UTC', rated_at) AS DATE) AS day, count(*) AS n, a
 FROM p WHERE received_at <= rated_at + INTERVAL 7 DAY
 GROUP BY ALL
 """
+
+# Exact cosine of item rating vectors for pairs sharing a non-zero rater.
+# Floating-point sums differ in the last bits between engines, so compare
+# within a tolerance.
+COSINE_PAIRS_SQL = f"""
+WITH a AS ({ALS_RATINGS_SQL}),
+norms AS (SELECT item_id, sqrt(sum(rating * rating)) AS norm FROM a GROUP BY item_id),
+nz AS (SELECT * FROM a WHERE rating <> 0),
+dots AS (
+  SELECT x.item_id AS id_a, y.item_id AS id_b, sum(x.rating * y.rating) AS dot
+  FROM nz x JOIN nz y ON x.user_id = y.user_id AND x.item_id < y.item_id GROUP BY ALL
+)
+SELECT id_a, id_b, dot / (na.norm * nb.norm) AS similarity
+FROM dots JOIN norms na ON na.item_id = id_a JOIN norms nb ON nb.item_id = id_b
+"""
