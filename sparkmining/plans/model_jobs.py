@@ -179,6 +179,10 @@ def top_k_similar(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame
     return matrix.top_k_similar(cosine_pairs(spark, tables_dir), k)
 
 
+def approx_similar_items(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    return matrix.sampled_similar_items(als_ratings(spark, tables_dir), k)
+
+
 def ranked_list_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_dir(spark, "ranked_lists")
     return text_sinks.write_ranked_lists(top_k_similar(spark, tables_dir), f"{out}/ranked")
