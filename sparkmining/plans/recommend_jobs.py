@@ -78,14 +78,16 @@ def itemcf_recommend(spark: SparkSession, tables_dir: str, k: int = 10) -> DataF
 
 
 def recent_users(valid: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
-    """Users with a valid rating received within ``days`` before the newest line."""
-    newest = valid.agg(F.max("received_at").alias("_newest"))
-    window_start = F.col("_newest") - F.make_dt_interval(F.lit(days))
-    return (
-        valid.join(F.broadcast(newest), F.col("received_at") >= window_start)
-        .select("user_id")
-        .distinct()
-    )
+    """Users with a valid rating received within ``days`` before the newest line.
+
+    The newest arrival time is one aggregate value; the window start becomes a
+    literal filter that Spark can push toward the scan.
+    """
+    newest = valid.agg(F.max("received_at")).first()[0]
+    if newest is None:
+        return valid.select("user_id").limit(0)
+    window_start = F.lit(newest) - F.make_dt_interval(F.lit(days))
+    return valid.filter(F.col("received_at") >= window_start).select("user_id").distinct()
 
 
 def itemcf_recommend_targeted(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
