@@ -1,4 +1,4 @@
-"""Number formatting and parsing expressions against Python references."""
+"""Number formatting and parsing expressions against Python equivalents."""
 
 import random
 
