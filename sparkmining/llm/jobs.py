@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmining.llm import contamination, language_id, near_duplicates, packing, quality, token_store, toxicity
-from sparkmining.llm.tables import held_out, read
+from sparkmining.llm import chat, contamination, language_id, near_duplicates, packing, page_text, quality, token_store, toxicity
+from sparkmining.llm.tables import held_out, read, stored
 from sparkmining.llm.tokens import tokenizer_path
 from sparkmining.session import new_run_dir
 
@@ -79,3 +79,24 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         F.expr(quality.RULES["too_short_or_repetitive"]).alias("base_failed"), "kept", "rejected_by",
     )
+
+
+def described_conversations(turns: DataFrame) -> DataFrame:
+    """Format conversations (``conv_id, turn, role, text``) and describe what is read back from the result."""
+    texts = stored(chat.formatted(chat.branches(chat.linear_replies(turns))), "chat")
+    back, learnt = chat.read_back(F.col("text")), chat.learnt_text(F.col("segments"))
+    lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    return texts.select("conv_id", back.alias("turns"), learnt.alias("learnt"), "text").select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(lines.cast("binary"), 256).alias("turns_sha256"),
+        F.length("learnt").cast("long").alias("loss_chars"),
+        F.sha2(F.col("learnt").cast("binary"), 256).alias("loss_sha256"),
+        F.length("text").cast("long").alias("formatted_chars"),
+    )
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract the main text of every page."""
+    texts = page_text.extract(read(spark, tables_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))

@@ -30,7 +30,7 @@ _PLACE_BITS = 28
 RULES: dict[str, str] = {
     "too_short_or_repetitive": f"n_words < {LEAST_WORDS} OR 100 * n_repeat_words > {REPEATED_PER_CENT} * n_words",
     "signs_for_words": "10 * n_symbols > n_words",
-    "repeated_lines": "10 * n_dup_lines > 3 * size(split(text, '\\n'))",
+    "repeated_lines": "2 * n_dup_lines > size(split(text, '\\n'))",
     "words_too_long_or_short": "word_chars < 2 * n_words OR word_chars > 15 * n_words",
     "shouting": r"2 * regexp_count(text, '\\p{Lu}{2}') > n_words",
 }
