@@ -12,8 +12,9 @@ similarity of 0.75 misses all of them with a probability of 4 in a million. Pair
 are drawn from a bucket in two passes. First every member is paired with one
 central member. Then only pairs whose documents are still in different components
 remain. Both passes first compare 2 bits of each bin, and drop a pair only when that
-estimate lies over 4.5 standard deviations below the threshold. Every pair left is
-confirmed on the full shingle sets. Buckets of any size are worked through in blocks.
+estimate lies over 4.5 standard deviations below the threshold, or when the parities
+of the shingles in 1024 cells prove that too many shingles are in one set only. Every
+pair left is confirmed on the full shingle sets. Buckets of any size are worked through in blocks.
 
 Null, empty and wordless texts have no shingles and stay alone. Repeated rows are
 one class. Rows that repeat a ``doc_id`` with another text are judged by their own
@@ -41,6 +42,7 @@ BINS = BANDS * ROWS
 # Share of equal 2-bit bins that a pair must reach to be confirmed on its full sets:
 # 0.8125 is expected at the threshold, with a standard deviation of 0.02.
 LEAST_EQUAL = 0.722
+CELLS = 1024  # a power of two
 BLOCK = 4096  # members of a bucket compared with each other at a time
 CENTRAL = 64  # members from which a bucket's central one is chosen
 
@@ -88,7 +90,7 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array(ids[at : at + len(sets)], pa.int64()),
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
-                    pa.array([row.tobytes() for row in small], pa.binary()),
+                    pa.array([row.tobytes() + _parities(s) for row, s in zip(small, sets)], pa.binary()),
                     pa.array(list(keys.view(np.int64)), pa.list_(pa.int64())),
                 ],
                 names=["doc_id", "n_shingles", "digest", "sketch", "buckets"],
@@ -96,6 +98,12 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at += len(sets)
 
 
+def _parities(shingles: np.ndarray) -> bytes:
+    """A bit per cell: whether an odd number of the shingles falls into it."""
+    cells = (shingles & np.uint64(CELLS - 1)).astype(np.int64)
+    return np.packbits(np.bincount(cells, minlength=CELLS) & 1).tobytes()
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for each row of ``docs`` (``doc_id``, ``text``)."""
     docs = docs.select("doc_id", "text")
@@ -184,11 +192,14 @@ def _alike(sketch: np.ndarray, size: np.ndarray, one: int, others: np.ndarray) -
     """Which of ``others`` may be similar enough to member ``one``."""
     fits = 100 * np.minimum(size[others], size[one]) >= SIMILARITY * np.maximum(size[others], size[one])
     others = others[fits]
-    return others[_equal(sketch[others], sketch[one]) >= LEAST_EQUAL * BINS]
+    others = others[_equal(sketch[others], sketch[one]) >= LEAST_EQUAL * BINS]
+    # Shingles in one set only change a cell's parity at most once each.
+    single = np.bitwise_count(sketch[others, BINS // 32 :] ^ sketch[one, BINS // 32 :]).sum(axis=-1, dtype=np.int64)
+    return others[(100 + SIMILARITY) * single <= (100 - SIMILARITY) * (size[others] + size[one])]
 
 
 def _equal(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    apart = a ^ b
+    apart = a[..., : BINS // 32] ^ b[..., : BINS // 32]
     apart = (apart | apart >> np.uint64(1)) & np.uint64(0x5555555555555555)
     return BINS - np.bitwise_count(apart).sum(axis=-1, dtype=np.int64)
 

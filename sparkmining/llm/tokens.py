@@ -22,8 +22,8 @@ _MIXED = re.compile(rf"[^\n{_LATIN}0-9!-&(-/:-@\[-`{{-~]|\n\n")
 _UNITS = re.compile(rf" ?[{_LATIN}]+| ?[^ {_LATIN}]+")
 _WORD = re.compile(rf" ?[{_LATIN}]+")
 
-# Entries of each cache; the least useful ones are rare words, so a full cache is emptied.
-CACHE_ENTRIES = 500_000
+# Entries of each cache's newer half.
+CACHE_ENTRIES = 300_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -46,47 +46,25 @@ class _Letters(dict):
         return self[code]
 
 
-class _Units(dict):
-    """Ids of a word or a run of signs, with the space before it if it has one."""
+class _Cache(dict):
+    """``compute(key)`` for the keys seen lately: a full cache keeps its entries until it is full again."""
 
-    def __init__(self, tokenizer):
-        super().__init__()
-        self.encode = tokenizer.encode
-        self.merge = tokenizer.model.tokenize
-        self.letters = _Letters(tokenizer)
-
-    def __missing__(self, unit: str) -> bytes:
-        if _WORD.fullmatch(unit):  # always one word to the tokenizer, so only its merges are left to do
-            ids = array("I", [t.id for t in self.merge(unit.translate(self.letters))]).tobytes()
-        else:
-            ids = array("I", self.encode(unit, add_special_tokens=False).ids).tobytes()
-        if len(unit) < 64:
-            if len(self) >= CACHE_ENTRIES:
-                self.clear()
-            self[unit] = ids
-        return ids
-
-
-class _Pieces(dict):
-    """Ids of a space followed by what stands up to the next space."""
-
-    def __init__(self, units: _Units):
+    def __init__(self, compute):
         super().__init__()
-        self.units = units
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = self.encode(" " + piece)
-        if len(piece) < 64:
+        self.compute = compute
+        self.older: dict[str, bytes] = {}
+
+    def __missing__(self, key: str) -> bytes:
+        ids = self.older.get(key)
+        if ids is None:
+            ids = self.compute(key)
+        if len(key) < 64:
             if len(self) >= CACHE_ENTRIES:
+                self.older = dict(self)
                 self.clear()
-            self[piece] = ids
+            self[key] = ids
         return ids
 
-    def encode(self, piece: str) -> bytes:
-        if _MIXED.search(piece, 1):
-            return self.units[piece]
-        return b"".join(map(self.units.__getitem__, _UNITS.findall(piece)))
-
 
 class TextEncoder:
     """Gives a text's ids as little-endian unsigned 32-bit integers."""
@@ -97,11 +75,28 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.units = _Units(self.tokenizer)
-        self.pieces = _Pieces(self.units)
+        self.merge = self.tokenizer.model.tokenize
+        self.letters = _Letters(self.tokenizer)
+        self.words, self.signs, self.pieces = _Cache(self._word), _Cache(self._any), _Cache(self._piece)
+
+    def _word(self, word: str) -> bytes:
+        """Latin letters only are one word to the tokenizer, so just its merges are left to do."""
+        return array("I", [t.id for t in self.merge(word.translate(self.letters))]).tobytes()
+
+    def _any(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _piece(self, piece: str) -> bytes:
+        """Ids of what stands between two spaces, with the first of them."""
+        piece = " " + piece
+        if _WORD.fullmatch(piece):
+            return self.words[piece]
+        if _MIXED.search(piece, 1):
+            return self._any(piece)
+        return b"".join([self.words[u] if u[-1].isalpha() else self.signs[u] for u in _UNITS.findall(piece)])
 
     def encode(self, text: str) -> bytes:
         if _RUN.search(text):
-            return b"".join(map(self.units.__getitem__, _CUT.split(text)))
+            return b"".join(map(self._any, _CUT.split(text)))
         first, *rest = text.split(" ")
-        return self.units[first] + b"".join(map(self.pieces.__getitem__, rest))
+        return self._any(first) + b"".join(map(self.pieces.__getitem__, rest))
