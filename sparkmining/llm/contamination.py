@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkmining.llm.tables import ROW, beside
+
 WINDOW = 13
 # A document is contaminated when at least one word in this many is hit.
 COVERAGE = 20
@@ -213,15 +215,15 @@ def remove_benchmark(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     def without(texts, hits):
         return texts.combine(hits, lambda text, spans: _cut(text, spans))
 
-    marked = mark_benchmark_words(docs, benchmark).filter(~contaminated())
-    text = F.when(F.size("hits") > 0, without("text", "hits")).otherwise(F.col("text"))
-    return marked.withColumn("text", text).select(*docs.columns)
+    marked = mark_benchmark_words(beside(docs, "text"), benchmark).filter(~contaminated())
+    text = F.when(F.size("hits") > 0, without("text", "hits")).otherwise(F.col("text")).alias("text")
+    return marked.select(*[text if c == "text" else F.col(ROW)[c].alias(c) for c in docs.columns])
 
 
 def _cut(text: str | None, spans) -> str | None:
     if text is None or not len(spans):
         return text
-    places = [m.span() for m in _WORD.finditer(text)]
+    places = [m.span() for m in _WORD.finditer(text.translate(_LOWER))]
     out, at = [], 0
     for first, last in spans:
         out.append(text[at : places[first][0]])

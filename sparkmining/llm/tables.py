@@ -17,6 +17,15 @@ def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+# Holds a table's own columns while an operator adds others, which may have their names.
+ROW = "_row"
+
+
+def beside(df: DataFrame, *needed: str) -> DataFrame:
+    """``df`` with all its columns in the struct ``ROW``, and ``needed`` ones beside it."""
+    return df.select(F.struct(*df.columns).alias(ROW), *needed)
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` computed once, as a Parquet table in a fresh shared folder."""
     return save_table(df, new_run_dir(df.sparkSession, job))
