@@ -10,18 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sparkmining.llm import contamination, jobs, language_id, near_duplicates, quality
-from sparkmining.llm.tables import read, stored
+from sparkmining.llm.tables import ROW, beside, read, stored
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that a quality rule rejects."""
-    return quality.judge(docs).filter("kept").select(*docs.columns)
+    return quality.judge(beside(docs, "text")).filter("kept").select(f"{ROW}.*")
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose language can't be told."""
-    judged = language_id.identify(docs, language_id.LanguageModel(docs))
-    return judged.filter(f"lang_pred <> '{language_id.UNKNOWN}' AND NOT ambiguous").select(*docs.columns)
+    judged = language_id.identify(beside(docs, "text"), language_id.LanguageModel(docs))
+    return judged.filter(f"lang_pred <> '{language_id.UNKNOWN}' AND NOT ambiguous").select(f"{ROW}.*")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmining.operators.joins import broadcast_if_small, split_join, split_self_join
@@ -99,17 +99,9 @@ def triangles(simple: DataFrame) -> DataFrame:
     return _triangles_from(cut_lineage(oriented_edges(simple)))
 
 
-def _triangles_from(oriented: DataFrame, fraction: float = 1.0, seed: int = 0) -> DataFrame:
-    """Triangles closing the oriented wedges (x; y, z), ry < rz, closed by y -> z.
-
-    With ``fraction`` below 1, a wedge is built only when its lower leg x -> y
-    passes a seeded hash test of that probability (used by the estimate).
-    """
-    first = oriented
-    if fraction < 1.0:
-        mantissa = F.xxhash64(F.lit(seed), F.col("src"), F.col("dst")).bitwiseAND(F.lit((1 << 53) - 1))
-        first = oriented.filter(mantissa / F.lit(float(1 << 53)) < F.lit(fraction))
-    legs = first.select(F.col("src").alias("x"), F.col("dst").alias("y"), F.col("dst_rank").alias("ry"))
+def _triangles_from(oriented: DataFrame) -> DataFrame:
+    """Triangles closing the oriented wedges (x; y, z), ry < rz, closed by y -> z."""
+    legs = oriented.select(F.col("src").alias("x"), F.col("dst").alias("y"), F.col("dst_rank").alias("ry"))
     seconds = oriented.select(F.col("src").alias("x"), F.col("dst").alias("z"), F.col("dst_rank").alias("rz"))
     wedge = split_join(legs, seconds, "x").filter(F.col("ry") < F.col("rz"))
     closing = oriented.select(F.col("src").alias("y"), F.col("dst").alias("z"))
@@ -252,6 +244,11 @@ def default_width(edges: DataFrame, buckets: int) -> int:
     return int(top or 0) // buckets + 1
 
 
+def _bucket(node: str, width: int) -> Column:
+    """The bucket of an id, by integer division: ids of 18 digits are beyond a double."""
+    return F.expr(f"{node} div {width}L").cast("int")
+
+
 def partition_subgraphs(simple: DataFrame, buckets: int, width: int) -> DataFrame:
     """Copy each edge to every bucket triple holding both its buckets.
 
@@ -264,8 +261,8 @@ def partition_subgraphs(simple: DataFrame, buckets: int, width: int) -> DataFram
     keyed = simple.select(
         "src",
         "dst",
-        F.least(F.floor(F.col("src") / width), F.floor(F.col("dst") / width)).cast("int").alias("s1"),
-        F.greatest(F.floor(F.col("src") / width), F.floor(F.col("dst") / width)).cast("int").alias("s2"),
+        F.least(_bucket("src", width), _bucket("dst", width)).alias("s1"),
+        F.greatest(_bucket("src", width), _bucket("dst", width)).alias("s2"),
     )
     _check_buckets(keyed, buckets)
     return keyed.join(F.broadcast(pairs.drop("s3", "owned")), ["s1", "s2"]).select(
@@ -290,7 +287,7 @@ def partitioned_triangle_count(simple: DataFrame, buckets: int, width: int) -> D
         raise ValueError("at least three buckets are needed")
     spark = simple.sparkSession
     tri = triangles(simple)
-    bk = [F.floor(F.col(c) / width).cast("int") for c in ("a", "b", "c")]
+    bk = [_bucket(c, width) for c in ("a", "b", "c")]
     sets = F.array_sort(F.array(*bk))
     # At most buckets^3 rows: stored once, then checked and spread cheaply.
     per_set = cut_lineage(
@@ -324,24 +321,42 @@ def partitioned_triangle_count(simple: DataFrame, buckets: int, width: int) -> D
     )
 
 
-def approx_triangle_count(
-    simple: DataFrame, seed: int = 17, budget: int = 20_000_000, min_closed: int = 4_000
-) -> DataFrame:
-    """Estimate of the triangle count from a seeded sample of oriented wedges.
+def approx_triangle_count(simple: DataFrame, seed: int = 17, pilot: int = 20_000, error: float = 0.05) -> DataFrame:
+    """Estimate of the triangle count from randomly drawn wedges, within ``error`` in 99% of runs.
 
-    Wedges are kept when their lower leg passes a hash test with probability p,
-    chosen so about ``budget`` wedges are built; the estimate is closed / p. If
-    fewer than ``min_closed`` sampled wedges close, p is raised (up to an exact
-    count) so the relative error stays near 1/sqrt(min_closed).
+    A wedge is a pair of out-neighbours of one node in the degree-ordered graph, and
+    each triangle closes exactly one. Wedges are drawn independently and evenly over
+    all of them. The share of closed ones in ``pilot`` draws sets how many draws the
+    error bound takes, at every size of graph.
     """
     oriented = cut_lineage(oriented_edges(simple))
-    out_deg = oriented.groupBy("src").agg(F.count(F.lit(1)).alias("d"))
-    total = out_deg.agg(F.sum(F.col("d") * (F.col("d") - 1) / 2)).first()[0] or 0
-    p = 1.0 if total <= budget else budget / float(total)
-    while True:
-        closed = _triangles_from(oriented, p, seed).count()
-        if p >= 1.0 or closed >= min_closed:
-            break
-        p = min(1.0, p * 4)
-    est = int(round(closed / p))
-    return simple.sparkSession.createDataFrame([(est,)], "triangles_est long")
+    place = F.row_number().over(Window.partitionBy("src").orderBy("dst")).cast("long")
+    legs = cut_lineage(oriented.withColumn("place", place))
+    degrees = legs.groupBy("src").agg(F.count(F.lit(1)).alias("d")).filter("d > 1")
+    total = degrees.agg(F.sum(F.expr("d * (d - 1) div 2"))).first()[0] or 0
+    estimate = 0
+    if total:
+        closed = _closed_draws(legs, degrees, total, pilot, seed)
+        share = max(closed, 1) / pilot
+        draws = int((2.6 / error) ** 2 * 1.3 / share) + pilot
+        estimate = round(_closed_draws(legs, degrees, total, draws, seed + 1) / draws * total)
+    return simple.sparkSession.createDataFrame([(estimate,)], "triangles_est long")
+
+
+def _closed_draws(legs: DataFrame, degrees: DataFrame, total: int, draws: int, seed: int) -> int:
+    """How many of about ``draws`` random wedges are closed by an edge."""
+
+    def even(*parts) -> Column:
+        return F.pmod(F.xxhash64(F.lit(seed), *parts), F.lit(1 << 40)) / float(1 << 40)
+
+    # Each node gets its share of the draws, rounded up or down at random.
+    wanted = F.floor(F.expr("d * (d - 1) div 2") * (draws / total) + even(F.lit("n"), F.col("src")))
+    drawn = degrees.withColumn("k", wanted).filter("k > 0").select("src", "d", F.explode(F.sequence(F.lit(1), "k")).alias("draw"))
+    first = F.floor(even(F.lit("i"), "src", "draw") * F.col("d")) + 1
+    other = F.floor(even(F.lit("j"), "src", "draw") * (F.col("d") - 1)) + 1
+    picked = drawn.withColumn("i", first).withColumn("j", other).withColumn("j", F.expr("j + CAST(j >= i AS bigint)"))
+    b = legs.select("src", F.col("place").alias("i"), F.col("dst").alias("b"))
+    c = legs.select("src", F.col("place").alias("j"), F.col("dst").alias("c"))
+    ends = picked.join(b, ["src", "i"]).join(c, ["src", "j"]).select(F.least("b", "c").alias("b"), F.greatest("b", "c").alias("c"))
+    edges = legs.select(F.least("src", "dst").alias("b"), F.greatest("src", "dst").alias("c"))
+    return ends.join(edges, ["b", "c"]).count()

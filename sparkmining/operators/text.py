@@ -37,10 +37,9 @@ def tokenize(lines: DataFrame) -> DataFrame:
 def remove_stopwords(tokens: DataFrame, stopwords: DataFrame) -> DataFrame:
     """Drop token occurrences whose term exactly equals a stopword.
 
-    ``stopwords`` (column ``term``) is a small fixed list: it is broadcast, so
-    the token side is never shuffled for this step.
+    ``stopwords`` (column ``term``) is broadcast when Spark finds it small enough.
     """
-    return tokens.join(F.broadcast(stopwords.select("term")), "term", "left_anti").select(
+    return tokens.join(stopwords.select("term"), "term", "left_anti").select(
         *tokens.columns
     )
 

@@ -185,4 +185,5 @@ def approx_similar_items(spark: SparkSession, tables_dir: str, k: int = 5) -> Da
 
 def ranked_list_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_dir(spark, "ranked_lists")
-    return text_sinks.write_ranked_lists(top_k_similar(spark, tables_dir), f"{out}/ranked")
+    similar = save_table(top_k_similar(spark, tables_dir), f"{out}/similar")
+    return text_sinks.write_ranked_lists(similar, f"{out}/ranked")

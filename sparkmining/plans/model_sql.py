@@ -68,7 +68,7 @@ WITH p AS (
          to_timestamp(CAST(string_split(CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END, ',')[4] AS BIGINT)) AS rated_at
   FROM ({PARSED_RATINGS_SQL}) x
   WHERE reason IS NULL
-    AND regexp_full_match(coalesce(string_split(CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END, ',')[4], ''), '[0-9]{{1,12}}')
+    AND regexp_full_match(coalesce(string_split(CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END, ',')[4], ''), '[+-]?0*[0-9]{{1,12}}')
 )
 SELECT item_id, CAST(timezone('UTC', rated_at) AS DATE) AS day, count(*) AS n, avg(rating) AS mean_rating
 FROM p WHERE received_at <= rated_at + INTERVAL 7 DAY

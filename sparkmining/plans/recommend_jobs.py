@@ -19,6 +19,12 @@ def ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rsrc.read_ratings(spark, tables_dir)
 
 
+def checked_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid ratings; the refused lines and the line counts are stored in the run's folder."""
+    valid = validated_ratings(spark, tables_dir, new_run_dir(spark, "ratings"))
+    return valid.select(*rsrc.RATING_COLUMNS)
+
+
 def rating_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rsrc.rating_rejects(spark, tables_dir)
 
@@ -105,7 +111,7 @@ def itemcf_similar_items(spark: SparkSession, tables_dir: str, k: int = 5) -> Da
 
 def recommendation_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_dir(spark, "recommendation_lines")
-    recs = itemcf.recommend(ratings(spark, tables_dir), 10)
+    recs = save_table(itemcf.recommend(ratings(spark, tables_dir), 10), f"{out}/recommendations")
     return text_sinks.write_recommendations(recs, f"{out}/text")
 
 

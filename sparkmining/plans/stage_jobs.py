@@ -39,7 +39,7 @@ def write_all_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def written_lines(spark: SparkSession, root: str) -> DataFrame:
     """The saved lines of every layout under ``root``, read back from the files."""
     parts = [
-        spark.read.text(f"{root}/{layout}").select(F.lit(layout).alias("layout"), F.col("value").alias("line"))
+        spark.read.text(f"{root}/{layout}", lineSep="\n").select(F.lit(layout).alias("layout"), F.col("value").alias("line"))
         for layout in SAVED_LAYOUTS
     ]
     out = parts[0]

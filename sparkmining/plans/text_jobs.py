@@ -61,7 +61,7 @@ def build_inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def index_text_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the index as gzip-compressed text; returns the formatted rows."""
     out = new_run_dir(spark, "index_text")
-    index = text.inverted_index(corpus.read_corpus(spark, tables_dir))
+    index = save_table(text.inverted_index(corpus.read_corpus(spark, tables_dir)), f"{out}/index")
     return text_sinks.write_index(index, f"{out}/text", compression="gzip")
 
 
@@ -92,7 +92,8 @@ def upsert_term_means(spark: SparkSession, index: DataFrame, table: str) -> None
 
 def filtered_posting_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_dir(spark, "postings")
-    return text_sinks.write_postings(_filtered_index(spark, tables_dir), f"{out}/postings")
+    index = save_table(_filtered_index(spark, tables_dir), f"{out}/index")
+    return text_sinks.write_postings(index, f"{out}/postings")
 
 
 def scan_term_cells(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,6 +26,18 @@ def numeric_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return esrc.read_numeric_edges(spark, tables_dir)
 
 
+def checked_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid edges; the refused lines and the line counts are stored in the run's folder."""
+    return validated_edges(spark, tables_dir, new_run_dir(spark, "edges"))
+
+
+def checked_numeric_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edges with integer ids; lines refused for any reason are stored in the run's folder."""
+    out = new_run_dir(spark, "numeric_edges")
+    esrc.numeric_edge_rejects(spark, tables_dir).write.mode("error").parquet(f"{out}/quarantine")
+    return esrc.read_numeric_edges(spark, tables_dir)
+
+
 def validated_edges(spark: SparkSession, tables_dir: str, out: str) -> DataFrame:
     """Parse edge lines once, store the quarantine and line counts, return valid edges."""
     parsed = save_table(esrc.parse_edge_lines(read_table(spark, tables_dir, "edge_lines")), f"{out}/parsed")

@@ -37,7 +37,7 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
         .when(rating.isNull(), F.lit("bad_score"))
     )
     rated_at = F.when(
-        epoch.rlike(r"^[0-9]{1,12}\z"), F.timestamp_seconds(epoch.cast("long"))
+        epoch.rlike(r"^[+-]?0*[0-9]{1,12}\z"), F.timestamp_seconds(epoch.cast("long"))
     )
     return lines.select(
         "*",

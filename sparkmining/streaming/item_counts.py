@@ -2,9 +2,8 @@
 
 Lines arrive in ``received_at`` order. A rating counts only when it arrives at
 most ``lateness`` after it was made; later ones are counted in a side table.
-Daily windows are kept as streaming state and closed by a watermark on the
-rating time ``lateness`` after their end; each micro-batch's updated windows
-are upserted into the counts table.
+That rule closes each daily window ``lateness`` after its end. Every micro-batch
+stores its own counts, and reading them adds them up.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from sparkmining.sources import ratings as rsrc
-from sparkmining.streaming.tables import latest, read_batches, summed, write_batch
+from sparkmining.streaming.tables import read_batches, summed, write_batch
 
 LATENESS_DAYS = 7
 
@@ -42,21 +41,19 @@ def start_item_rating_counts(
     timed = _timed(lines)
     limit = F.col("rated_at") + F.make_dt_interval(F.lit(lateness_days))
     on_time = timed.filter(F.col("received_at") <= limit)
-    windows = (
-        on_time.withWatermark("rated_at", f"{lateness_days} days")
-        .groupBy(F.window("rated_at", "1 day"), "item_id")
-        .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
-    )
-    day = F.date_from_unix_date((F.unix_seconds(F.col("window.start")) / 86400).cast("int"))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("rated_at") / 86400).cast("int"))
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("item_id", day.alias("day"), "n", "total"), f"{root}/counts", batch_id)
+    # The rule is applied to each row by its own arrival, so no row, however its
+    # time is off, closes a window for others, and no state is kept between batches.
+    def add(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("item_id", day.alias("day")).agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
+        write_batch(counts, f"{root}/counts", batch_id)
 
     def count_late(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.agg(F.count(F.lit(1)).alias("late_rows")), f"{root}/late", batch_id)
 
     q1 = _trigger(
-        windows.writeStream.outputMode("update").foreachBatch(upsert).option("checkpointLocation", f"{checkpoint}/counts"),
+        on_time.writeStream.foreachBatch(add).option("checkpointLocation", f"{checkpoint}/counts"),
         available_now,
     ).start()
     late = timed.filter(F.col("received_at") > limit)
@@ -72,8 +69,8 @@ def _trigger(writer, available_now: bool):
 
 
 def current_item_counts(spark: SparkSession, root: str) -> DataFrame:
-    """item_id, day, n and mean_rating: each window's newest upserted state."""
-    state = latest(read_batches(spark, f"{root}/counts", COUNT_TYPES), ["item_id", "day"], ["n", "total"])
+    """item_id, day, n and mean_rating over all batches."""
+    state = summed(read_batches(spark, f"{root}/counts", COUNT_TYPES), ["item_id", "day"], ["n", "total"])
     return state.select("item_id", "day", F.col("n").cast("long"), (F.col("total") / F.col("n")).alias("mean_rating"))
 
 

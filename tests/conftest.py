@@ -23,7 +23,7 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="sparkmining-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sparkmining-ckpt-"))
     yield session
 
 

@@ -126,10 +126,22 @@ def test_counts_match_brute_force(spark, pairs):
     assert count(graph.triangle_count(simple)) == expected
     closed = graph.closed_wedges(simple).collect()
     assert sum(r["n"] for r in closed) == expected
-    assert graph.approx_triangle_count(simple).first()["triangles_est"] == expected
 
 
-def test_sampled_estimate_is_close(spark):
+def test_estimate_of_an_empty_graph_is_zero(spark):
+    empty = graph.undirected_edges(spark.createDataFrame([], "src string, dst string"))
+    assert graph.approx_triangle_count(empty).first()["triangles_est"] == 0
+
+
+def test_buckets_of_18_digit_ids(spark):
+    """One triangle of ids that a double can't tell apart from the next bucket's first."""
+    width, top = 250_000_000_000_000_000, 999_999_999_999_999_999
+    simple = spark.createDataFrame([(1, top), (top - 1, top), (1, top - 1)], "src long, dst long")
+    assert graph.partitioned_triangle_count(simple, 4, width).agg({"n_owned": "sum"}).first()[0] == 1
+    assert graph.partition_subgraphs(simple, 4, width).count() > 0
+
+
+def test_sampled_estimates_are_close(spark):
     rnd = random.Random(11)
     pairs = set()
     for block in range(12):
@@ -140,5 +152,6 @@ def test_sampled_estimate_is_close(spark):
     e = spark.createDataFrame(sorted(pairs), "src string, dst string")
     simple = graph.undirected_edges(e)
     exact = count(graph.triangle_count(simple))
-    est = graph.approx_triangle_count(simple, budget=3000, min_closed=1500).first()["triangles_est"]
-    assert abs(est - exact) <= 0.05 * exact
+    found = [graph.approx_triangle_count(simple, seed=s, pilot=2000).first()["triangles_est"] for s in range(6)]
+    assert len(set(found)) > 1
+    assert all(abs(est - exact) <= 0.05 * exact for est in found)
