@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmining.llm.tokens import TextEncoder
+from sparkmining.llm.tokens import text_encoder
 from sparkmining.session import new_run_dir
 
 CAPACITY = 2048
@@ -107,7 +107,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
     folder = new_run_dir(docs.sparkSession, "packed_sequences")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = TextEncoder(tokenizer_file), int(end_id).to_bytes(4, "little")
+        encoder, end = text_encoder(tokenizer_file), int(end_id).to_bytes(4, "little")
         bins = _Bins(0, capacity)
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
