@@ -31,9 +31,6 @@ SIZES, BUCKETS, WIDTH = (3, 4, 5), 1 << 16, 8
 SAMPLE_ROWS = 4000
 # Words learnt: those in most of these documents.
 VOCABULARY = 40_000
-# Documents added to each word's own, toxic in the average share: a few chance
-# meetings of a rare word with toxic documents then count for little.
-PRIOR_DOCUMENTS = 6
 STEPS, RATE, DECAY = 80, 0.05, 1e-4
 TOXIC_FROM = 0.3
 
@@ -75,7 +72,6 @@ class ToxicityModel:
 
     def _train(self, words: list[str], counts: np.ndarray, rng: np.random.Generator) -> None:
         """Weighted cross-entropy over all words at once, by Adam."""
-        counts = counts + PRIOR_DOCUMENTS * counts.sum(axis=0) / counts.sum()
         counts = counts / counts.sum(axis=0) * len(words)  # either class weighs the same
         total = counts.sum(axis=1, keepdims=True)
         ids, owners = subwords(words, SIZES, BUCKETS)
