@@ -55,16 +55,23 @@ def linear_replies(turns: DataFrame) -> DataFrame:
 def _jumps(links: DataFrame) -> tuple[list[DataFrame], DataFrame]:
     """Links over 1, 2, 4, ... messages upwards, and each message's distance and score from its root.
 
-    A link has ``conv_id, message_id, up`` and the score of the messages passed.
+    A link has ``conv_id, message_id, up`` and the score of the messages passed. A
+    conversation takes part until all its messages know their root, so one very long
+    thread costs the others nothing.
     """
     rows = links.count()
     reach = links.select("conv_id", "message_id", "up", F.lit(1).cast("long").alias("steps"), "score")
-    jumps = []
-    while 2 ** len(jumps) <= max(rows, 1):  # no thread is longer than all messages; circles never end
+    jumps, settled = [], []
+    while True:
         reach = stored(reach, "reply_trees")
-        if reach.filter("up IS NOT NULL").isEmpty():
+        going_on = reach.filter("up IS NOT NULL")
+        # No thread is longer than all messages; circles never end.
+        if 2 ** len(jumps) > max(rows, 1) or going_on.isEmpty():
             break
-        jumps.append(reach.filter("up IS NOT NULL").select("conv_id", "message_id", "up"))
+        jumps.append(going_on.select("conv_id", "message_id", "up"))
+        open_ = going_on.select("conv_id").distinct()
+        settled.append(reach.join(open_, "conv_id", "left_anti"))
+        reach = reach.join(open_, "conv_id", "left_semi")
         above = reach.select(
             "conv_id", F.col("message_id").alias("up"), F.col("up").alias("far"),
             F.col("steps").alias("more"), F.col("score").alias("extra"),
@@ -74,6 +81,8 @@ def _jumps(links: DataFrame) -> tuple[list[DataFrame], DataFrame]:
             (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"),
             (F.col("score") + F.coalesce("extra", F.lit(0.0))).alias("score"),
         )
+    for part in settled:
+        reach = reach.union(part)
     return jumps, reach.filter("up IS NULL").select("conv_id", "message_id", "steps", "score")
 
 
