@@ -9,7 +9,6 @@ each fit being an ordinary distributed Spark job.
 from __future__ import annotations
 
 import itertools
-import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.recommendation import ALS, ALSModel
@@ -29,27 +28,18 @@ ITERS = (10, 20)
 MIDPOINT = 2.5
 
 
-# Ratings per ALS block: small inputs use few blocks (less per-iteration
-# overhead), large ones grow up to the shuffle partition count.
-RATINGS_PER_BLOCK = 200_000
+# Blocks that users and items are each dealt over. The layout is part of a fit's
+# exact result, so it follows neither the input's size nor the cluster's. Raise it for
+# inputs whose factors or ratings do not fit eight tasks.
+BLOCKS = 8
+# Settings fitted at the same time when tuning.
+CONCURRENT_FITS = 4
 
 
 def default_grid() -> list[tuple[int, float, int]]:
     return list(itertools.product(RANKS, REGS, ITERS))
 
 
-def default_blocks(spark, n_ratings: int) -> int:
-    """User and item block count for ``n_ratings`` ratings."""
-    cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(2, min(cap, math.ceil(n_ratings / RATINGS_PER_BLOCK)))
-
-
-def default_parallelism(spark, blocks: int, trials: int) -> int:
-    """Concurrent fits: enough to fill the cores when each fit is small, else one."""
-    cores = spark.sparkContext.defaultParallelism
-    return max(1, min(trials, 8, math.ceil(1.5 * cores / blocks)))
-
-
 def split_ratings(als: DataFrame, train: float = TRAIN_FRACTION, seed: int = SEED) -> DataFrame:
     """Tag each rating 'train' or 'test' by the MD5 of ``seed:user:item``.
 
@@ -81,7 +71,7 @@ def train_als(
     iters: int = 10,
     implicit: bool = False,
     seed: int = SEED,
-    blocks: int | None = None,
+    blocks: int = BLOCKS,
 ) -> ALSModel:
     """Fit ALS on user_id, item_id, rating; unknown ids are dropped at prediction."""
     ensure_checkpoint_dir(ratings.sparkSession)
@@ -95,9 +85,9 @@ def train_als(
         implicitPrefs=implicit,
         seed=seed,
         coldStartStrategy="drop",
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
     )
-    if blocks:
-        als = als.setNumUserBlocks(blocks).setNumItemBlocks(blocks)
     return als.fit(ratings)
 
 
@@ -133,21 +123,17 @@ def item_mean_baseline(split: DataFrame) -> DataFrame:
     return rmse(test.join(means, "item_id"))
 
 
-def tune(split: DataFrame, grid=None, parallelism: int | None = None) -> DataFrame:
+def tune(split: DataFrame, grid=None, parallelism: int = CONCURRENT_FITS, blocks: int = BLOCKS) -> DataFrame:
     """Held-out RMSE of each (rank, reg, iters) setting on one split.
 
     Rows: grid_index, rank, reg, iters, rmse. The split is cached once. Fits
-    run concurrently from a thread pool, each an ordinary distributed job;
-    block count and concurrency follow the data size, so a large input is
-    fitted one setting at a time over the whole cluster.
+    run concurrently from a thread pool, each an ordinary distributed job.
     """
     spark = split.sparkSession
     grid = list(grid or default_grid())
     cached = split.persist()
     train = cached.filter(F.col("split") == "train")
     test = cached.filter(F.col("split") == "test")
-    blocks = default_blocks(spark, cached.count())
-    parallelism = parallelism or default_parallelism(spark, blocks, len(grid))
 
     def score(i: int) -> tuple:
         rank, reg, iters = grid[i]
@@ -155,7 +141,7 @@ def tune(split: DataFrame, grid=None, parallelism: int | None = None) -> DataFra
         value = rmse(predict(model, test)).first()["rmse"]
         return (i, rank, float(reg), iters, float(value) if value is not None else None)
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
         rows = list(pool.map(score, range(len(grid))))
     cached.unpersist()
     return spark.createDataFrame(rows, "grid_index int, rank int, reg double, iters int, rmse double")

@@ -14,7 +14,8 @@ import itertools
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkmining.operators.joins import broadcast_if_small, split_join, split_self_join
+from sparkmining.operators.joins import split_join, split_self_join
+from sparkmining.operators.ranking import top_k
 from sparkmining.session import cut_lineage
 
 
@@ -174,7 +175,7 @@ def _triangle_sides(tri: DataFrame) -> DataFrame:
     ).select("e.src", "e.dst")
 
 
-def k_truss(simple: DataFrame, k: int = 4, max_rounds: int = 100_000) -> DataFrame:
+def k_truss(simple: DataFrame, k: int = 4) -> DataFrame:
     """Edges of the k-truss with their support inside it.
 
     Triangles are listed once. Each round counts every edge's surviving
@@ -185,7 +186,7 @@ def k_truss(simple: DataFrame, k: int = 4, max_rounds: int = 100_000) -> DataFra
     if k <= 2:
         return edge_support(simple)
     alive = cut_lineage(triangles(simple))
-    for _ in range(max_rounds):
+    while True:
         support = _triangle_sides(alive).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("support"))
         weak = support.filter(F.col("support") < k - 2).select("src", "dst")
         if weak.limit(1).count() == 0:
@@ -194,7 +195,6 @@ def k_truss(simple: DataFrame, k: int = 4, max_rounds: int = 100_000) -> DataFra
             gone = weak.select(F.col("src").alias(x), F.col("dst").alias(y))
             alive = alive.join(gone, [x, y], "left_anti")
         alive = cut_lineage(alive)
-    raise RuntimeError(f"k-truss did not settle in {max_rounds} rounds")
 
 
 def out_degrees(edges: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -202,6 +202,53 @@ def out_degrees(edges: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     return edges.groupBy(*by, F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("degree"))
 
 
+def distinct_follows(edges: DataFrame) -> DataFrame:
+    """Each follow of another account once: src, dst."""
+    return drop_self_loops(edges.select("src", "dst")).distinct()
+
+
+def follow_suggestions(follows: DataFrame, k: int = 10) -> DataFrame:
+    """The k accounts that most of an account's followees follow and it does not.
+
+    Columns: account, suggestion, n_via (followees that follow it) and rank; ties go
+    to the smaller suggestion. An account with many followers and followees is
+    worked on by several tasks.
+    """
+    first = follows.select(F.col("dst").alias("via"), F.col("src").alias("account"))
+    second = follows.select(F.col("src").alias("via"), F.col("dst").alias("suggestion"))
+    paths = split_join(first, second, "via").filter("account <> suggestion")
+    counted = paths.groupBy("account", "suggestion").agg(F.count(F.lit(1)).alias("n_via"))
+    known = follows.select(F.col("src").alias("account"), F.col("dst").alias("suggestion"))
+    fresh = counted.join(known, ["account", "suggestion"], "left_anti")
+    ranked = top_k(fresh, "account", [F.desc("n_via"), F.col("suggestion")], k)
+    return ranked.select("account", "suggestion", "n_via", F.col("rank").cast("int"))
+
+
+def pagerank(follows: DataFrame, damping: float = 0.85, error: float = 1e-5, steps: int = 5) -> DataFrame:
+    """Stationary share of a random walk over follows that restarts with 1 - damping.
+
+    Accounts that follow nobody hand their share to all accounts. That part is the
+    same for every account, so it is left out while iterating and restored by making
+    the ranks sum to 1. Ranks are stored every ``steps`` steps, until none has changed
+    by more than ``error`` of itself. Columns: node, pagerank.
+    """
+    out = follows.groupBy("src").agg((F.lit(damping) / F.count(F.lit(1))).alias("share"))
+    links = cut_lineage(follows.join(out, "src").select(F.col("src").alias("node"), "dst", "share"))
+    nodes = cut_lineage(links.select(F.explode(F.array("node", "dst")).alias("node")).distinct())
+    ranks, change = nodes.withColumn("rank", F.lit(1.0)), 1.0
+    while change > error:
+        before = ranks.select("node", F.col("rank").alias("old"))
+        for _ in range(steps):
+            passed = ranks.join(links, "node").groupBy("dst").agg(F.sum(F.col("rank") * F.col("share")).alias("passed"))
+            ranks = nodes.join(passed.withColumnRenamed("dst", "node"), "node", "left").select(
+                "node", (1 + F.coalesce("passed", F.lit(0.0))).alias("rank")
+            )
+        ranks = cut_lineage(ranks)
+        change = ranks.join(before, "node").agg(F.max(F.abs(1 - F.col("old") / F.col("rank")))).first()[0] or 0.0
+    total = ranks.agg(F.sum("rank")).first()[0] or 1.0
+    return ranks.select("node", (F.col("rank") / total).alias("pagerank"))
+
+
 def bucket_triples(spark: SparkSession, buckets: int) -> DataFrame:
     """All triples p1 < p2 < p3 of bucket numbers: C(buckets, 3) rows."""
     rows = list(itertools.combinations(range(buckets), 3))
@@ -305,8 +352,7 @@ def partitioned_triangle_count(simple: DataFrame, buckets: int, width: int) -> D
         F.col("s3"),
         "n",
     )
-    table = broadcast_if_small(bucket_set_table(spark, buckets))
-    attributed = norm.join(table, ["s1", "s2", "s3"])
+    attributed = norm.join(bucket_set_table(spark, buckets), ["s1", "s2", "s3"])
     counts = attributed.groupBy("p1", "p2", "p3").agg(
         F.sum("n").alias("n_local"), F.sum(F.when(F.col("owned"), F.col("n")).otherwise(0)).alias("n_owned")
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkmining.operators.joins import broadcast_if_small, split_join, split_self_join
+from sparkmining.operators.joins import split_join, split_self_join
 from sparkmining.operators.ranking import top_k
 from sparkmining.session import cut_lineage
 
@@ -40,12 +40,12 @@ def item_pairs(ratings: DataFrame) -> DataFrame:
     A multiset: a user with k rating rows yields k*k rows. Users with many rows
     are split across tasks.
     """
-    return split_self_join(
-        ratings.select("user_id", "item_id"),
-        "user_id",
-        ["item_id AS item_a"],
-        ["item_id AS item_b"],
+    counts = ratings.groupBy("user_id", "item_id").agg(F.count(F.lit(1)).alias("c"))
+    rows = counts.select("user_id", "item_id", F.explode(F.sequence(F.lit(1).cast("long"), "c")).alias("copy"))
+    pairs = split_self_join(
+        rows, "user_id", ["item_id AS item_a", "copy AS copy_a"], ["item_id AS item_b", "copy AS copy_b"]
     )
+    return pairs.select("user_id", "item_a", "item_b")
 
 
 def cooccurrence(ratings: DataFrame) -> DataFrame:
@@ -125,9 +125,9 @@ def recommend(
     Ids are replaced by verified 64-bit codes for the heavy stages and decoded
     on the final top-k rows. The co-occurrence matrix is stored once. When it
     has at most ``broadcast_rows`` entries it is broadcast to the ratings,
-    which are partitioned by user, so scoring, summing and the top-k window run
-    without another shuffle; otherwise the product is a shuffle join on the
-    item with hot items split. A user's seen items are exactly the diagonal
+    which are spread by user and item, so one user's scoring is shared by many
+    tasks; otherwise the product is a shuffle join on the item with hot items
+    split. Either way partial sums are combined before the shuffle. A user's seen items are exactly the diagonal
     entries its partial scores pass through (n(i, i) > 0 for every rated i), so
     they are flagged inside the same aggregation instead of by an anti-join.
     """
@@ -150,8 +150,8 @@ def recommend(
         # An explicit count: the rating rows are few but each fans out into a
         # whole co-occurrence row, so the partitions must not be coalesced.
         parts = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        by_user = scored.repartition(parts, "user_id")
-        r = best_ratings(by_user).select("user_id", F.col("item_id").alias("via_item"), "rating")
+        spread = scored.repartition(parts, "user_id", "item_id")
+        r = best_ratings(spread).select("user_id", F.col("item_id").alias("via_item"), "rating")
         joined = r.join(F.broadcast(c), "via_item")
     else:
         r = best_ratings(scored).select("user_id", F.col("item_id").alias("via_item"), "rating")
@@ -174,7 +174,7 @@ def _decode_top_k(candidates: DataFrame, user_codes: DataFrame, item_codes: Data
     """
     w = Window.partitionBy("user_id").orderBy(F.desc("score"))
     with_rank = candidates.withColumn("_r", F.rank().over(w)).filter(F.col("_r") <= k).drop("_r")
-    items = broadcast_if_small(item_codes.select(F.col("code").alias("item_id"), F.col("item_id").alias("_item")))
+    items = item_codes.select(F.col("code").alias("item_id"), F.col("item_id").alias("_item"))
     users = user_codes.select(F.col("code").alias("user_id"), F.col("user_id").alias("_user"))
     decoded = with_rank.join(items, "item_id").join(users, "user_id").select(
         F.col("_user").alias("user_id"), F.col("_item").alias("item_id"), "score"

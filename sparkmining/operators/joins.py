@@ -1,11 +1,9 @@
-"""Join helpers for scale: size-checked broadcasts and hot-key splitting.
-
-A side is broadcast only after counting it against a row bound; beyond the
-bound the join falls back to a shuffle. Joins where one key can hold a large
-share of the rows (a user with many ratings, a blockbuster item, a hub account)
-split each hot key into slices: the left rows of the key are spread over the
-slices by hash and the right rows are copied to every slice, so one key is
-worked on by many tasks instead of one.
+"""Joins in which one key may hold a large share of the rows.
+
+A user with many ratings, a blockbuster item or a hub account would put all pairs
+of a key into one task. Such hot keys are cut into slices on both sides: a row goes
+into one slice of its own side and is copied to every slice of the other, so each
+task pairs two slices of bounded size.
 """
 
 from __future__ import annotations
@@ -15,77 +13,44 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows below which a side may be broadcast to every executor.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-# Left rows of one key handled by one task in a split join.
-SLICE_ROWS = 20_000
-
-# Hot keys listed in a broadcast table; beyond this the list is shuffled.
-HOT_KEY_LIMIT = 200_000
+from sparkmining.session import new_run_dir, save_table
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    Counting runs one job over ``df``; use it for sides that are small by
-    design (stopword lists, hot-key lists, bucket tables) to prove the bound at
-    run time.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+# Rows of one key and side in one slice: a task makes at most about its square of pairs.
+SLICE_ROWS = 4_000
 
 
-def hot_keys(df: DataFrame, key: str, slice_rows: int = SLICE_ROWS) -> DataFrame:
-    """Keys of ``df`` with more than ``slice_rows`` rows and their slice counts."""
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.filter(F.col("_n") > slice_rows).select(
-        key, F.ceil(F.col("_n") / F.lit(slice_rows)).cast("long").alias("_slices")
+def hot_keys(left: DataFrame, right: DataFrame, key: str, slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """Keys of both sides with over ``slice_rows`` rows on one, and the slices of either side."""
+    sides = left.select(key, F.lit(1).alias("_l"), F.lit(0).alias("_r")).unionAll(
+        right.select(key, F.lit(0), F.lit(1))
     )
+    slices = [F.ceil(F.sum(c) / slice_rows).alias(n) for c, n in (("_l", "_left_slices"), ("_r", "_right_slices"))]
+    return sides.groupBy(key).agg(*slices).filter("_left_slices * _right_slices > 1")
 
 
-def split_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    slice_rows: int = SLICE_ROWS,
-) -> DataFrame:
-    """Inner equi-join on ``key`` with hot keys of ``left`` split into slices.
+def split_join(left: DataFrame, right: DataFrame, key: str, slice_rows: int = SLICE_ROWS) -> DataFrame:
+    """Inner equi-join on ``key`` with the rows of hot keys cut into slices.
 
-    One aggregation finds the keys of ``left`` with more than ``slice_rows``
-    rows. Without any, this is a plain join. Otherwise rows of cold keys join
-    normally and only the hot keys' rows take the sliced path: their left rows
-    are spread over ceil(n / slice_rows) slices by hash and their right rows
-    are copied to every slice. The hot-key list is broadcast when its size is
-    within ``HOT_KEY_LIMIT``; beyond that, every key is sliced through a
-    shuffled lookup of its slice count.
+    The list of hot keys is stored, so Spark knows its size and broadcasts it only
+    if that is small. Rows go to slices by a hash of their columns; callers whose
+    rows repeat number the copies, so those spread too.
 
     The result has ``key`` once, then the other columns of ``left`` and
     ``right`` (which must not share names besides ``key``).
     """
-    hot = hot_keys(left, key, slice_rows)
-    n_hot = hot.limit(HOT_KEY_LIMIT + 1).count()
-    if n_hot == 0:
-        return left.join(right, key)
-    if n_hot > HOT_KEY_LIMIT:
-        return _sliced(left, right, key, hot, only_hot=False)
-    listed = F.broadcast(hot)
-    cold = left.join(listed, key, "left_anti").join(right.join(listed, key, "left_anti"), key)
-    return cold.unionByName(_sliced(left.join(listed, key, "left_semi"), right, key, listed, only_hot=True))
-
-
-def _sliced(left: DataFrame, right: DataFrame, key: str, slices: DataFrame, only_hot: bool) -> DataFrame:
-    """Join with each key's rows cut into its number of slices (1 when unlisted)."""
-    n_slices = F.coalesce(F.col("_slices"), F.lit(1).cast("long"))
-    left_cols = [c for c in left.columns if c != key]
-    lhs = left.join(slices, key, "left").select(
-        key, *left_cols, F.pmod(F.xxhash64(*left_cols), n_slices).alias("_slice")
-    )
-    right_cols = [c for c in right.columns if c != key]
-    rhs = right.join(slices, key, "inner" if only_hot else "left").select(
-        key, *right_cols, F.explode(F.sequence(F.lit(0).cast("long"), n_slices - 1)).alias("_slice")
-    )
-    return lhs.join(rhs, [key, "_slice"]).drop("_slice")
+    hot = save_table(hot_keys(left, right, key, slice_rows), new_run_dir(left.sparkSession, "hot_keys"))
+
+    def sliced(side: DataFrame, own: str, other: str) -> DataFrame:
+        columns = [c for c in side.columns if c != key]
+        own_slices, other_slices = (F.coalesce(F.col(f"_{s}_slices"), F.lit(1)) for s in (own, other))
+        return side.join(hot, key, "left").select(
+            key, *columns,
+            F.pmod(F.xxhash64(*columns), own_slices).alias(f"_{own}"),
+            F.explode(F.sequence(F.lit(0).cast("long"), other_slices - 1)).alias(f"_{other}"),
+        )
+
+    joined = sliced(left, "left", "right").join(sliced(right, "right", "left"), [key, "_left", "_right"])
+    return joined.drop("_left", "_right")
 
 
 def split_self_join(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmining.functions.formatting import half_up_thousandths
+from sparkmining.operators.ranking import top_k
 
 # The separators: space, tab, line feed, carriage return, form feed.
 SEPARATORS = "[ \\t\\n\\r\\f]"
@@ -116,6 +117,18 @@ def index_text(index: DataFrame) -> DataFrame:
     )
 
 
+def document_keywords(index: DataFrame, k: int = 10) -> DataFrame:
+    """Each document's k terms with the highest tf * ln(documents / doc_freq), to 6 decimals.
+
+    Columns: doc, term, tf, score, rank; ties go to the smaller term.
+    """
+    found = index.select("term", "doc_freq", F.explode("postings").alias("p")).select("term", "doc_freq", "p.*")
+    documents = found.select("doc").distinct().count()
+    score = F.round(F.col("tf") * F.log(F.lit(documents) / F.col("doc_freq")), 6)
+    ranked = top_k(found.withColumn("score", score), "doc", [F.desc("score"), F.col("term")], k)
+    return ranked.select("doc", "term", "tf", "score", F.col("rank").cast("int"))
+
+
 def merge_frequencies(existing: DataFrame, batch: DataFrame) -> DataFrame:
     """Add a batch's (term, doc, tf) counts to existing ones, per (term, doc)."""
     return (

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmining.operators import als as alsops
 from sparkmining.operators import matrix, sketches
-from sparkmining.session import new_run_dir, save_table
+from sparkmining.session import new_run_dir, save_table, shared_root
 from sparkmining.sources import ratings as rsrc
-from sparkmining.sources import text_sinks
+from sparkmining.sources import stages, text_sinks
 
 
 def als_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,14 +64,14 @@ def _split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _train_model(spark: SparkSession, tables_dir: str):
     split = _split(spark, tables_dir).persist()
-    blocks = alsops.default_blocks(spark, split.count())
-    model = alsops.train_als(split.filter(F.col("split") == "train"), blocks=blocks)
+    model = alsops.train_als(split.filter(F.col("split") == "train"))
     return split, model
 
 
 def train_als(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = new_run_dir(spark, "als_factors")
-    _, model = _train_model(spark, tables_dir)
+    split, model = _train_model(spark, tables_dir)
+    split.unpersist()
     return save_table(alsops.factors(model), f"{out}/factors")
 
 
@@ -100,30 +101,58 @@ def _fit_best(spark: SparkSession, tables_dir: str, out: str):
     alsops.split_sizes(split).write.mode("error").json(f"{out}/split_sizes")
     trials = save_table(alsops.tune(split), f"{out}/trials")
     best = alsops.best_trial(trials)
-    blocks = alsops.default_blocks(spark, als.count())
-    model = alsops.train_als(als, best["rank"], best["reg"], best["iters"], blocks=blocks)
+    model = alsops.train_als(als, best["rank"], best["reg"], best["iters"])
+    als.unpersist()
     alsops.factors(model).write.mode("error").parquet(f"{out}/factors")
     chosen = trials.filter(F.col("grid_index") == best["grid_index"])
-    return als, model, chosen
+    return model, chosen
+
+
+def saved_model(spark: SparkSession, tables_dir: str) -> ALSModel:
+    """The tuned and refitted model of these ratings, fitted only if none is saved.
+
+    Models are kept under the shared folder by the number and the summed hashes of
+    their ratings, so changed input gets a model of its own. The table of the chosen
+    setting names the model's folder and is written last: a half-saved model is never used.
+    """
+    key = F.sum(F.xxhash64("user_id", "item_id", "rating").cast("decimal(38,0)"))
+    n, hashed = als_ratings(spark, tables_dir).agg(F.count(F.lit(1)), key).first()
+    shelf = f"{shared_root(spark)}/sparkmining/als_models/{n}_{hashed}"
+    setting = stages.find_stage(spark, shelf, "setting")
+    if not setting:
+        out = new_run_dir(spark, "als_model")
+        model, chosen = _fit_best(spark, tables_dir, out)
+        model.write().save(f"{out}/model")
+        setting = stages.new_stage_path(spark, shelf, "setting")
+        chosen.withColumn("model", F.lit(f"{out}/model")).write.mode("error").parquet(setting)
+    return ALSModel.load(spark.read.parquet(setting).first()["model"])
+
+
+def served_answers(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Each user's best items and each item's nearest ones, both from the saved model."""
+    model = saved_model(spark, tables_dir)
+    users = alsops.recommend(model, k).select(
+        F.lit("user").alias("call"), F.col("user_id").alias("id"), "rank", F.col("item_id").alias("match_id"), "score"
+    )
+    items = alsops.similar_items(model, k).select(
+        F.lit("item"), "item_id", "rank", "neighbor_id", "similarity"
+    )
+    return users.unionAll(items)
 
 
 def fit_best_als(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tune, pick the lowest held-out RMSE, refit on all ratings and save factors."""
-    _, _, chosen = _fit_best(spark, tables_dir, new_run_dir(spark, "als_best"))
+    _, chosen = _fit_best(spark, tables_dir, new_run_dir(spark, "als_best"))
     return chosen
 
 
 def als_recommend(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     out = new_run_dir(spark, "als_recommend")
-    _, model, _ = _fit_best(spark, tables_dir, out)
-    return save_table(alsops.recommend(model, k), f"{out}/recommendations")
+    return save_table(alsops.recommend(saved_model(spark, tables_dir), k), f"{out}/recommendations")
 
 
 def als_recommend_unseen(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
-    out = new_run_dir(spark, "als_recommend_unseen")
-    als, model, _ = _fit_best(spark, tables_dir, out)
-    recs = save_table(alsops.recommend(model, k), f"{out}/recommendations")
-    return alsops.recommend_unseen(recs, als)
+    return alsops.recommend_unseen(als_recommend(spark, tables_dir, k), als_ratings(spark, tables_dir))
 
 
 def als_similar_items(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
@@ -131,7 +160,7 @@ def als_similar_items(spark: SparkSession, tables_dir: str, k: int = 5) -> DataF
     out = new_run_dir(spark, "als_similar")
     als = als_ratings(spark, tables_dir)
     _summary(als).write.mode("error").json(f"{out}/counts")
-    _, model, _ = _fit_best(spark, tables_dir, out)
+    model, _ = _fit_best(spark, tables_dir, out)
     similar = save_table(alsops.similar_items(model, k), f"{out}/similar")
     text_sinks.write_ranked_lists(similar, f"{out}/ranked")
     return similar
@@ -142,9 +171,11 @@ def als_implicit_train_eval(spark: SparkSession, tables_dir: str) -> DataFrame:
     split = _split(spark, tables_dir).persist()
     train = alsops.center_ratings(split.filter(F.col("split") == "train"))
     test = alsops.binarize_ratings(alsops.center_ratings(split.filter(F.col("split") == "test")))
-    model = alsops.train_als(train, implicit=True, blocks=alsops.default_blocks(spark, split.count()))
+    model = alsops.train_als(train, implicit=True)
     scored = model.transform(test).select(F.col("prediction").cast("double"), "label")
-    return alsops.rmse(scored, clamp=True, label="label")
+    judged = save_table(alsops.rmse(scored, clamp=True, label="label"), new_run_dir(spark, "als_implicit"))
+    split.unpersist()
+    return judged
 
 
 def user_dense_index(spark: SparkSession, tables_dir: str) -> DataFrame:

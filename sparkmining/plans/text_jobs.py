@@ -84,6 +84,12 @@ def build_filtered_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return index
 
 
+def document_keywords(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The terms that best tell each document from the others, without stopwords."""
+    index = save_table(_filtered_index(spark, tables_dir), f"{new_run_dir(spark, 'keywords')}/index")
+    return text.document_keywords(index, k)
+
+
 def upsert_term_means(spark: SparkSession, index: DataFrame, table: str) -> None:
     """Append one ``content:count`` put per term at a version above all stored ones."""
     version = cellstore.next_version(cellstore.read_cell_log(spark, table))

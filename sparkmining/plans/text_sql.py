@@ -107,3 +107,14 @@ SELECT row_key, value,
 FROM ({CURRENT_CELLS_SQL}) c
 WHERE family = 'content' AND qualifier = 'count'
 """
+
+DOCUMENT_KEYWORDS_SQL = f"""
+WITH f AS ({FILTERED_TERM_FREQUENCIES_SQL}),
+s AS (
+  SELECT doc, term, tf,
+         round(tf * ln((SELECT count(DISTINCT doc) FROM f)::DOUBLE / count(*) OVER (PARTITION BY term)), 6) AS score
+  FROM f
+)
+SELECT *, CAST(row_number() OVER (PARTITION BY doc ORDER BY score DESC, term) AS INTEGER) AS rank
+FROM s QUALIFY rank <= 10
+"""

@@ -9,6 +9,7 @@ from sparkmining.operators import graph
 from sparkmining.session import new_run_dir, save_table
 from sparkmining.sources import edges as esrc
 from sparkmining.sources import stages
+from sparkmining.sources.ratings import parse_rating_lines
 from sparkmining.sources.tables import read_table
 
 BUCKETS = 4
@@ -46,6 +47,25 @@ def validated_edges(spark: SparkSession, tables_dir: str, out: str) -> DataFrame
     return esrc.valid_edges(parsed).select(*esrc.EDGE_COLUMNS)
 
 
+def account_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.pagerank(graph.distinct_follows(edges(spark, tables_dir)))
+
+
+def follow_suggestions(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    return graph.follow_suggestions(graph.distinct_follows(edges(spark, tables_dir)), k)
+
+
+def input_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines per input file that were valid, comments, or refused for each reason."""
+    rated = parse_rating_lines(read_table(spark, tables_dir, "rating_lines"))
+    followed = esrc.parse_edge_lines(read_table(spark, tables_dir, "edge_lines"))
+    status = F.coalesce("reason", F.lit("valid")).alias("status")
+    lines = rated.select(F.lit("ratings").alias("source"), "file_name", status).unionAll(
+        followed.select(F.lit("edges"), "file_name", F.when(F.col("is_comment"), "comment").otherwise(status))
+    )
+    return lines.groupBy("source", "file_name", "status").agg(F.count(F.lit(1)).alias("n_lines"))
+
+
 def edges_without_loops(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.drop_self_loops(edges(spark, tables_dir))
 

@@ -1,5 +1,7 @@
 """DuckDB SQL stating what the graph and triangle jobs return, over ``edge_lines``."""
 
+from sparkmining.plans.recommend_sql import PARSED_RATINGS_SQL
+
 # One trailing CR removed; split on single spaces with trailing empty fields dropped.
 _BODY = "CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END"
 
@@ -119,3 +121,25 @@ SELECT CAST(p1 AS INTEGER) AS p1, CAST(p2 AS INTEGER) AS p2, CAST(p3 AS INTEGER)
 FROM ({_TRIPLES}) t LEFT JOIN owned o ON true
 GROUP BY p1, p2, p3
 """
+
+_FOLLOWS = f"SELECT DISTINCT src, dst FROM ({EDGES_WITHOUT_LOOPS_SQL}) e"
+
+FOLLOW_SUGGESTIONS_SQL = f"""
+WITH f AS ({_FOLLOWS}),
+c AS (
+  SELECT a.src AS account, b.dst AS suggestion, count(*) AS n_via
+  FROM f a JOIN f b ON a.dst = b.src AND a.src <> b.dst
+  WHERE NOT EXISTS (SELECT 1 FROM f k WHERE k.src = a.src AND k.dst = b.dst)
+  GROUP BY ALL
+)
+SELECT *, CAST(row_number() OVER (PARTITION BY account ORDER BY n_via DESC, suggestion) AS INTEGER) AS rank
+FROM c QUALIFY rank <= 10
+"""
+
+INPUT_LINE_REPORT_SQL = f"""
+SELECT source, file_name, status, count(*) AS n_lines FROM (
+  SELECT 'ratings' AS source, file_name, coalesce(reason, 'valid') AS status FROM ({PARSED_RATINGS_SQL}) r
+  UNION ALL
+  SELECT 'edges', file_name, CASE WHEN is_comment THEN 'comment' ELSE coalesce(reason, 'valid') END FROM ({PARSED_EDGES_SQL}) p
+) GROUP BY ALL
+"""

@@ -3,6 +3,7 @@
 import itertools
 import random
 
+import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -155,3 +156,18 @@ def test_sampled_estimates_are_close(spark):
     found = [graph.approx_triangle_count(simple, seed=s, pilot=2000).first()["triangles_est"] for s in range(6)]
     assert len(set(found)) > 1
     assert all(abs(est - exact) <= 0.05 * exact for est in found)
+
+
+def test_pagerank_is_the_stationary_share(spark):
+    draw = np.random.default_rng(6)
+    follows = {(int(a), int(b)) for a, b in draw.integers(0, 30, (60, 2)) if a != b and a > 3}  # 0 to 3 follow nobody
+    rows = spark.createDataFrame([(str(a), str(b)) for a, b in follows], "src string, dst string")
+    nodes = sorted({n for f in follows for n in f})
+    step = np.zeros((len(nodes), len(nodes)))
+    for a, b in follows:
+        step[nodes.index(b), nodes.index(a)] = 1
+    step = np.where(step.sum(axis=0) > 0, step / np.maximum(step.sum(axis=0), 1), 1 / len(nodes))
+    expected = np.linalg.solve(np.eye(len(nodes)) - 0.85 * step, np.full(len(nodes), 0.15 / len(nodes)))
+    found = {int(r.node): r.pagerank for r in graph.pagerank(rows).collect()}
+    assert sorted(found) == nodes and np.allclose([found[n] for n in nodes], expected, rtol=1e-5)
+    assert graph.pagerank(rows.limit(0)).count() == 0

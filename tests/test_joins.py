@@ -7,9 +7,8 @@ import pytest
 from sparkmining.operators import joins
 
 
-@pytest.mark.parametrize("slice_rows,hot_limit", [(10, 200_000), (1000, 200_000), (10, 0)])
-def test_split_join_equals_plain_join(spark, slice_rows, hot_limit, monkeypatch):
-    monkeypatch.setattr(joins, "HOT_KEY_LIMIT", hot_limit)
+@pytest.mark.parametrize("slice_rows", [2, 10, 1000])
+def test_split_join_equals_plain_join(spark, slice_rows):
     # Key 0 is hot on the left: 50 rows against 3 for the others.
     left = spark.createDataFrame([(k, i) for k in range(5) for i in range(3 if k else 50)], "k int, a int")
     right = spark.createDataFrame([(k, j) for k in range(6) for j in range(4 if k else 7)], "k int, b int")

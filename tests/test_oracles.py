@@ -30,6 +30,7 @@ CASES = [
     (text_jobs.index_text_files, text_sql.INDEX_TEXT_SQL),
     (text_jobs.build_filtered_index, text_sql.FILTERED_INDEX_SQL),
     (text_jobs.filtered_posting_lines, text_sql.POSTING_LINES_SQL),
+    (text_jobs.document_keywords, text_sql.DOCUMENT_KEYWORDS_SQL),
     (text_jobs.scan_term_cells, text_sql.CURRENT_CELLS_SQL),
     (text_jobs.export_term_cells, text_sql.CELL_EXPORT_SQL),
     (text_jobs.term_means_current, text_sql.TERM_MEANS_CURRENT_SQL),
@@ -50,6 +51,8 @@ CASES = [
     (recommend_jobs.recommendation_lines, recommend_sql.RECOMMENDATION_LINES_SQL),
     (stage_jobs.write_all_stages, stage_sql.STAGE_LINES_SQL),
     (triangle_jobs.edges, triangle_sql.EDGES_SQL),
+    (triangle_jobs.follow_suggestions, triangle_sql.FOLLOW_SUGGESTIONS_SQL),
+    (triangle_jobs.input_line_report, triangle_sql.INPUT_LINE_REPORT_SQL),
     (triangle_jobs.edge_rejects, triangle_sql.EDGE_REJECTS_SQL),
     (triangle_jobs.numeric_edges, triangle_sql.NUMERIC_EDGES_SQL),
     (triangle_jobs.edges_without_loops, triangle_sql.EDGES_WITHOUT_LOOPS_SQL),

@@ -2,6 +2,7 @@
 
 import gzip
 import os
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -151,3 +152,10 @@ def test_distinct_sketch(spark):
     assert small == 30_000
     est = sketches.distinct_count_estimate(df, "x", k=4_000).first()["estimate"]
     assert abs(est - 30_000) <= 0.08 * 30_000
+
+
+def test_text_files_are_documents_named_by_their_files(spark, scratch):
+    for name, text in (("a b+c%20.txt.segmented", "x y\r\n\nz\n"), ("plain", "x\n")):
+        Path(scratch, name).write_bytes(text.encode())
+    rows = corpus.read_corpus_files(spark, scratch).collect()
+    assert sorted((r.doc, r.text) for r in rows) == [("a b+c%20", ""), ("a b+c%20", "x y\r"), ("a b+c%20", "z"), ("plain", "x")]
