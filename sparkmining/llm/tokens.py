@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from functools import lru_cache
 
 _RUN = re.compile(r" (?:\s|\Z)")
 _CUT = re.compile(r"(?= \S)")
@@ -32,12 +31,6 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-@lru_cache(maxsize=1)
-def text_encoder(path: str) -> TextEncoder:
-    """The encoder of ``path``, kept with its caches for the later tasks of a Python worker."""
-    return TextEncoder(path)
-
-
 class _Letters(dict):
     """What the tokenizer's own first steps make of one character, by code point."""
 
