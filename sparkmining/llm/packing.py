@@ -32,7 +32,8 @@ CAPACITY = 2048
 # The rest of a document is one piece when it is at most this share of a sequence.
 SHORT = 16
 # Pieces of unfilled bins that one task takes; more are first reduced by several tasks.
-GATHERED = 100_000
+# A task leaves 10,000 at most, so every step at least halves them.
+GATHERED = 25_000
 
 _PIECES = pa.schema(
     [
