@@ -23,3 +23,11 @@ def test_upsert_keeps_other_cells_and_rises(spark):
             assert float(value) == means[term] and version > top
         else:
             assert before[cell] == (value, version)
+
+
+def test_saved_model_answers_again_without_a_fit(spark, monkeypatch):
+    tables = data_dir("sf0.001")
+    first = model_jobs.served_answers(spark, tables).collect()
+    monkeypatch.delattr(model_jobs.alsops, "train_als")
+    assert sorted(first) == sorted(model_jobs.served_answers(spark, tables).collect())
+    assert {r.call for r in first} == {"user", "item"}
