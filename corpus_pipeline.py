@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkmining.llm import contamination, jobs, language_id, near_duplicates, quality
+from sparkmining.llm import contamination, jobs, language_id, near_duplicates, packing, quality
 from sparkmining.llm.tables import ROW, beside, read, stored
+from sparkmining.llm.tokens import tokenizer_path
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -35,8 +36,8 @@ def remove_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Place all token ids in training sequences; one row per piece."""
-    return jobs.placed_pieces(docs)
+    """Place all token ids in training sequences; one row per piece, with its ids."""
+    return packing.pack_documents(docs, tokenizer_path(jobs.PACKING_TOKENIZER), jobs.PACKING_END)
 
 
 STAGES = [

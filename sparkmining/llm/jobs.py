@@ -23,11 +23,7 @@ def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into training sequences; one row per piece, with its ids' checksum."""
-    return placed_pieces(read(spark, tables_dir, "documents"))
-
-
-def placed_pieces(docs: DataFrame) -> DataFrame:
-    pieces = packing.pack_documents(docs, tokenizer_path(PACKING_TOKENIZER), PACKING_END)
+    pieces = packing.pack_documents(read(spark, tables_dir, "documents"), tokenizer_path(PACKING_TOKENIZER), PACKING_END)
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )

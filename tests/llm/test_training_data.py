@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sparkmining.llm import (
     chat,
     contamination,
@@ -87,6 +88,15 @@ def test_packing_places_every_id_once(docs):
         assert sum(packing.piece_lengths(tokens)) == tokens
 
 
+def test_packed_sequences_hold_the_documents_ids(spark, docs, scratch):
+    pieces = corpus_pipeline.pack_sequences(spark, docs.dropDuplicates(["doc_id"]), scratch).collect()
+    encoder, found = TextEncoder(tokenizer_path(jobs.PACKING_TOKENIZER)), defaultdict(bytes)
+    for p in sorted(pieces, key=lambda p: (p.doc_id, p.start)):
+        found[p.doc_id] += p.ids
+    end = jobs.PACKING_END.to_bytes(4, "little")
+    assert found == {r.doc_id: encoder.encode(r.text or "") + end for r in docs.collect()}
+
+
 def test_language_of_held_out_texts(spark):
     stems = {"aa": "bada goda laba", "bb": "mitu riku situ", "cc": "xorp zorq vorx"}
     rows = [(i, lang, " ".join(random.Random(i).choices(stem.split(), k=20))) for i, (lang, stem) in enumerate(list(stems.items()) * 20)]
