@@ -24,8 +24,6 @@ REPEATED_PER_CENT = 50
 SAMPLE_ROWS = 2000
 
 _SPACE = r"[\x20\x09-\x0D]+"
-# A repeated window is found by sorting (hash, position) in one 64-bit integer.
-_PLACE_BITS = 28
 
 RULES: dict[str, str] = {
     "too_short_or_repetitive": f"n_words < {LEAST_WORDS} OR 100 * n_repeat_words > {REPEATED_PER_CENT} * n_words",
@@ -42,27 +40,26 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Words inside a window of three that occurs at least twice."""
-    low = (1 << _PLACE_BITS) - 1
+    """Words inside a window of three that occurs at least twice, found by sorting hashes with their places."""
 
     def window(at: Column) -> Column:
         return F.xxhash64(F.get(words, at), F.get(words, at + 1), F.get(words, at + 2))
 
     def keyed(n: Column) -> Column:
         places = F.when(n > 2, F.sequence(F.lit(0), n - 3)).otherwise(F.array().cast("array<int>"))
-        return F.sort_array(F.transform(places, lambda i: window(i).bitwiseAND(F.lit(~low)).bitwiseOR(i.cast("long"))))
+        return F.sort_array(F.transform(places, lambda i: F.struct(window(i).alias("hash"), i.alias("place"))))
 
     def same(keys: Column, i: Column, j: Column) -> Column:
         a, b = F.get(keys, i), F.get(keys, j)
-        at, other = [k.bitwiseAND(F.lit(low)).cast("int") for k in (a, b)]
+        at, other = a["place"], b["place"]
         equal = F.lit(True)
         for k in range(3):
             equal = equal & (F.get(words, at + k) == F.get(words, other + k))
-        return F.coalesce((F.shiftright(a, _PLACE_BITS) == F.shiftright(b, _PLACE_BITS)) & equal, F.lit(False))
+        return F.coalesce((a["hash"] == b["hash"]) & equal, F.lit(False))
 
     def repeated(keys: Column) -> Column:
         found = F.filter(keys, lambda k, i: same(keys, i, i + 1) | ((i > 0) & same(keys, i, i - 1)))
-        return F.sort_array(F.transform(found, lambda k: k.bitwiseAND(F.lit(low))))
+        return F.sort_array(F.transform(found, lambda k: k["place"].cast("long")))
 
     def covered(places: Column) -> Column:
         gaps = F.transform(places, lambda p, i: F.least(F.lit(3).cast("long"), F.coalesce(F.get(places, i + 1) - p, F.lit(3).cast("long"))))

@@ -152,6 +152,14 @@ def test_quality_measures_and_any_order_of_rules(spark, docs):
     assert quality.judge(table.filter("false")).count() == 0
 
 
+def test_repeated_windows_with_a_like_hash_between_them(spark):
+    """Two windows whose hashes begin with the same 36 bits, one of them before and after the other."""
+    hashed = spark.range(2_000_000).select("id", F.expr("shiftright(xxhash64(concat('w', id), 'x', 'y'), 28)").alias("h"))
+    one, other = hashed.groupBy("h").agg(F.sort_array(F.collect_list("id")).alias("ids")).filter("size(ids) > 1").first().ids[:2]
+    table = spark.createDataFrame([(f"w{one} x y w{other} x y w{one} x y",)], "text string")
+    assert quality.with_measures(table).first().n_repeat_words == 6
+
+
 def test_automaton_finds_what_a_plain_search_finds():
     draw = random.Random(3)
     for _ in range(600):
