@@ -28,14 +28,18 @@ SLICE_SECONDS = 3600
 
 
 def canonical_url(url: Column) -> Column:
-    """Scheme and host in lower case without default port, query in key order, no fragment or tracking."""
+    """Scheme and host in lower case without default port, query in key order, no fragment or tracking.
+
+    A URL without scheme and host is its own text, without the fragment.
+    """
     url = F.regexp_replace(F.trim(url), "#.*$", "")
     head = F.regexp_replace(F.lower(F.regexp_extract(url, r"^[^:/?]+://[^/?]*", 0)), r"^(http://.*):80$|^(https://.*):443$", "$1$2")
     path = F.regexp_replace(F.regexp_extract(url, r"^[^:/?]+://[^/?]*([^?]*)", 1), "^$", "/")
     query = F.regexp_extract(url, r"\?(.*)$", 1)
     kept = F.filter(F.split(query, "&"), lambda p: (p != "") & ~p.rlike("^(?:utm_[a-z]+|gclid|fbclid)="))
     query = F.array_join(F.array_sort(kept), "&")
-    return F.concat(head, path, F.when(query != "", F.concat(F.lit("?"), query)).otherwise(""))
+    whole = F.concat(head, path, F.when(query != "", F.concat(F.lit("?"), query)).otherwise(""))
+    return F.when(head != "", whole).otherwise(url)
 
 
 def _lower_names(headers: Column) -> Column:

@@ -278,3 +278,11 @@ def test_revisits_take_the_latest_earlier_response(spark):
     found = {r.record_id: r for r in revisits.resolve_revisits(table.withColumn("captured_at", F.timestamp_seconds("at"))).collect()}
     assert (found[3].status, found[3].page, found[3].headers) == ("resolved", "one", {"etag": 'W/"v1"', "content-type": "text/html", "date": "now"})
     assert [found[i].status for i in (4, 5, 6, 7)] == ["validator_mismatch", "no_earlier_response", "no_shared_validator", "no_earlier_response"]
+
+
+def test_urls_without_a_scheme_are_told_apart(spark):
+    rows = [(1, "example.com/a", 100, 200, '"a"', "one"), (2, "example.com/b", 200, 200, '"b"', "two"), (3, "example.com/a#x", 300, 304, '"a"', None)]
+    table = spark.createDataFrame(rows, "record_id long, url string, at long, http_status int, etag string, page string")
+    table = table.select("*", F.create_map(F.lit("etag"), "etag").alias("headers"), F.timestamp_seconds("at").alias("captured_at"))
+    found = revisits.resolve_revisits(table).first()
+    assert (found.status, found.response_id, found.page) == ("resolved", 1, "one")
