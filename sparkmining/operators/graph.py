@@ -367,13 +367,21 @@ def partitioned_triangle_count(simple: DataFrame, buckets: int, width: int) -> D
     )
 
 
+# Closed wedges that tell their share well enough to set the number of draws.
+PILOT_CLOSED = 100
+# So many draws are cheap even in a graph with fewer wedges.
+FEW_DRAWS = 1_000_000
+
+
 def approx_triangle_count(simple: DataFrame, seed: int = 17, pilot: int = 20_000, error: float = 0.05) -> DataFrame:
     """Estimate of the triangle count from randomly drawn wedges, within ``error`` in 99% of runs.
 
     A wedge is a pair of out-neighbours of one node in the degree-ordered graph, and
     each triangle closes exactly one. Wedges are drawn independently and evenly over
-    all of them. The share of closed ones in ``pilot`` draws sets how many draws the
-    error bound takes, at every size of graph.
+    all of them. First ``pilot`` wedges are drawn, then ten times as many and so on,
+    until enough are closed to tell their share, which sets how many draws the error
+    bound takes. Where triangles are so rare that this is more than there are wedges,
+    they are counted instead.
     """
     oriented = cut_lineage(oriented_edges(simple))
     place = F.row_number().over(Window.partitionBy("src").orderBy("dst")).cast("long")
@@ -383,9 +391,14 @@ def approx_triangle_count(simple: DataFrame, seed: int = 17, pilot: int = 20_000
     estimate = 0
     if total:
         closed = _closed_draws(legs, degrees, total, pilot, seed)
-        share = max(closed, 1) / pilot
-        draws = int((2.6 / error) ** 2 * 1.3 / share) + pilot
-        estimate = round(_closed_draws(legs, degrees, total, draws, seed + 1) / draws * total)
+        while closed < PILOT_CLOSED and pilot < total:
+            pilot *= 10
+            closed = _closed_draws(legs, degrees, total, pilot, seed) if pilot < total else 0
+        draws = int((2.6 / error) ** 2 * 1.3 * pilot / max(closed, 1)) + pilot
+        if closed < PILOT_CLOSED or draws > max(total, FEW_DRAWS):
+            estimate = triangles(simple).count()
+        else:
+            estimate = round(_closed_draws(legs, degrees, total, draws, seed + 1) / draws * total)
     return simple.sparkSession.createDataFrame([(estimate,)], "triangles_est long")
 
 

@@ -158,6 +158,15 @@ def test_sampled_estimates_are_close(spark):
     assert all(abs(est - exact) <= 0.05 * exact for est in found)
 
 
+def test_estimate_where_few_wedges_close(spark):
+    """All pairs of two groups, which close no wedge, and 40 triangles apart from them."""
+    pairs = [(f"a{i}", f"b{j}") for i in range(60) for j in range(60)]
+    pairs += [(f"t{i}{x}", f"t{i}{y}") for i in range(40) for x, y in ("xy", "yz", "xz")]
+    simple = graph.undirected_edges(spark.createDataFrame(pairs, "src string, dst string"))
+    found = [graph.approx_triangle_count(simple, seed=s, pilot=10).first()["triangles_est"] for s in range(4)]
+    assert all(abs(est - 40) <= 2 for est in found), found
+
+
 def test_pagerank_is_the_stationary_share(spark):
     draw = np.random.default_rng(6)
     follows = {(int(a), int(b)) for a, b in draw.integers(0, 30, (60, 2)) if a != b and a > 3}  # 0 to 3 follow nobody
