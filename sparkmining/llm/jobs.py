@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmining.llm import chat, contamination, language_id, near_duplicates, packing, page_text, quality, token_store, toxicity
+from sparkmining.llm import alignment, chat, contamination, language_id, near_duplicates, packing, page_text, quality, token_store, toxicity
 from sparkmining.llm.tables import held_out, read, stored
 from sparkmining.llm.tokens import tokenizer_path
 from sparkmining.session import new_run_dir
 
 STORE_TOKENIZER, STORE_END = "word_bpe_49k.json", 2
 PACKING_TOKENIZER, PACKING_END = "byte_bpe_50k.json", 1
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 
 def stored_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,3 +97,9 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extract the main text of every page."""
     texts = page_text.extract(read(spark, tables_dir, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Align the tokens of two tokenizers in every document."""
+    files = tokenizer_path(PACKING_TOKENIZER), tokenizer_path(PIECE_TOKENIZER)
+    return alignment.align_corpus(read(spark, tables_dir, "documents"), *files)

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmining.llm.tokens import TextEncoder
+from sparkmining.llm.tokens import TextEncoder, encoded
 from sparkmining.session import new_run_dir
 
 CAPACITY = 2048
@@ -111,13 +111,13 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
         encoder, end = TextEncoder(tokenizer_file), int(end_id).to_bytes(4, "little")
         bins = _Bins(0, capacity)
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoder.encode(text.as_py()) + end
+            for doc_id, ids in encoded(encoder, batch):
+                ids += end
                 start, tokens = 0, len(ids) // 4
                 for length in piece_lengths(tokens, capacity):
                     bins.add((doc_id, start, length, tokens, ids[4 * start : 4 * (start + length)]))
                     start += length
-                if len(bins.done) >= 2000:
+                if len(bins.done) >= 500:
                     yield bins.batch()
         yield from _finish(bins)
 

@@ -32,7 +32,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkmining.llm.tokens import TextEncoder
+from sparkmining.llm.tokens import TextEncoder, encoded
 
 BLOCK, ROWS, LANES = 256, 32, 8
 PERCENTILE = 95
@@ -128,8 +128,8 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
             return pa.RecordBatch.from_pylist([row], schema=_ARROW_STORE)
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                stream = encoder.encode(text.as_py()) + end
+            for doc_id, stream in encoded(encoder, batch):
+                stream += end
                 first = doc_id if first is None else first
                 ids.append(doc_id)
                 lengths.append(len(stream) // 4)

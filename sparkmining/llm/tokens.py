@@ -3,27 +3,34 @@
 Both kinds of tokenizer used here first cut a text at its spaces (keeping or
 dropping the space) and merge inside the pieces only. So the ids of a text are
 the ids of its pieces in a row, and a piece is encoded once however often it
-occurs. A text where white space follows a space, or ends the text, is cut only
-before those spaces that a visible character follows, where the cut is exact too.
+occurs. Cuts are made only before spaces that a visible character follows.
+
+New pieces are merged together, in one call of tiktoken, which takes the pair with
+the smallest id first. That is the file's own order, as these files number their
+tokens in the order of merging. Rare kinds of pieces go to the tokenizer itself.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from array import array
+from collections.abc import Iterable, Iterator
+from itertools import chain
+
+import numpy as np
+import pyarrow as pa
+
+from sparkmining.llm.wordcache import chunks
 
 _RUN = re.compile(r" (?:\s|\Z)")
-_CUT = re.compile(r"(?= \S)")
-# A piece of nothing but Latin letters, digits, ASCII signs (no apostrophe) and
-# single line breaks can be cut again between letters and everything else.
-_LATIN = "A-Za-zÀ-ÖØ-öø-įı-ɏ"
-_MIXED = re.compile(rf"[^\n{_LATIN}0-9!-&(-/:-@\[-`{{-~]|\n\n")
-_UNITS = re.compile(rf" ?[{_LATIN}]+| ?[^ {_LATIN}]+")
-_WORD = re.compile(rf" ?[{_LATIN}]+")
+_CUT = re.compile(r" (?=\S)")
+# How byte-level tokenizers cut a text that has no white space in a row.
+_BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s"
 
-# Entries of each cache's newer half.
-CACHE_ENTRIES = 200_000
+# Characters of remembered pieces; with its ids and places, a word of ten takes some 200 bytes.
+CACHE_CHARS = 2_500_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -31,72 +38,80 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class _Letters(dict):
-    """What the tokenizer's own first steps make of one character, by code point."""
-
-    def __init__(self, tokenizer):
-        super().__init__()
-        self.tokenizer = tokenizer
-
-    def __missing__(self, code: int) -> str:
-        text = chr(code)
-        if self.tokenizer.normalizer:
-            text = self.tokenizer.normalizer.normalize_str(text)
-        self[code] = "".join(t for t, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text))
-        return self[code]
-
-
-class _Cache(dict):
-    """``compute(key)`` for the keys seen lately: a full cache keeps its entries until it is full again."""
-
-    def __init__(self, compute):
-        super().__init__()
-        self.compute = compute
-        self.older: dict[str, bytes] = {}
-
-    def __missing__(self, key: str) -> bytes:
-        ids = self.older.get(key)
-        if ids is None:
-            ids = self.compute(key)
-        if len(key) < 64:
-            if len(self) >= CACHE_ENTRIES:
-                self.older = dict(self)
-                self.clear()
-            self[key] = ids
-        return ids
+def byte_letters() -> dict[str, int]:
+    """The byte behind each letter of a byte-level vocabulary: visible ones are themselves, others count from 256."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
 class TextEncoder:
-    """Gives a text's ids as little-endian unsigned 32-bit integers."""
+    """Gives texts' ids as little-endian unsigned 32-bit integers."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        import regex
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.merge = self.tokenizer.model.tokenize
-        self.letters = _Letters(self.tokenizer)
-        self.words, self.signs, self.pieces = _Cache(self._word), _Cache(self._any), _Cache(self._piece)
-
-    def _word(self, word: str) -> bytes:
-        """Latin letters only are one word to the tokenizer, so just its merges are left to do."""
-        return array("I", [t.id for t in self.merge(word.translate(self.letters))]).tobytes()
-
-    def _any(self, text: str) -> bytes:
+        with open(path, encoding="utf-8") as file:
+            parts = json.load(file)
+        letters, end = byte_letters(), parts["model"]["end_of_word_suffix"] or ""
+        vocabulary = parts["model"]["vocab"]
+        # Words with an end mark never hold a space, so a space can stand for it.
+        ranks = {bytes([letters[c] for c in t.removesuffix(end)]) + b" " * (end != "" and t.endswith(end)): i for t, i in vocabulary.items()}
+        self.ranks = ranks
+        self.sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.sizes[list(ranks.values())] = [len(r) for r in ranks]
+        self.merges = tiktoken.Encoding("pieces", pat_str=r"[^\s]+ " if end else _BYTE_LEVEL, mergeable_ranks=ranks, special_tokens={})
+        self.words = regex.compile(parts["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]) if end else None
+        self.between = "\v" if end else " "
+        # Libraries know different versions of Unicode, so only Latin letters are put in lower case here.
+        self.odd = re.compile(r"[^\t\n\f\r!-~¡-ɏ‐-‧]" if end else r" |\s\s").search
+        self.known: dict[str, bytes] = {}
+        self.chars = 0
+
+    def spelled(self) -> list[bytes]:
+        """The bytes of each id, and nothing for ids that no text has."""
+        by_id = {i: spelled for spelled, i in self.ranks.items()}
+        return [by_id.get(i, b"") for i in range(len(self.sizes))]
+
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each text."""
+        for part in chunks(texts):
+            cut = [_CUT.split(t) if _RUN.search(t) else t.split(" ") for t in part]
+            firsts = [self._whole(pieces.pop(0)) for pieces in cut]
+            if self.chars > CACHE_CHARS:
+                self.known.clear()
+                self.chars = 0
+            self._learn(list(set(chain.from_iterable(cut)).difference(self.known)))
+            for first, pieces in zip(firsts, cut):
+                yield first + b"".join(map(self.known.__getitem__, pieces))
+
+    def _whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _piece(self, piece: str) -> bytes:
-        """Ids of what stands between two spaces, with the first of them."""
-        piece = " " + piece
-        if _WORD.fullmatch(piece):
-            return self.words[piece]
-        if _MIXED.search(piece, 1):
-            return self._any(piece)
-        return b"".join([self.words[u] if u[-1].isalpha() else self.signs[u] for u in _UNITS.findall(piece)])
-
-    def encode(self, text: str) -> bytes:
-        if _RUN.search(text):
-            return b"".join(map(self._any, _CUT.split(text)))
-        first, *rest = text.split(" ")
-        return self._any(first) + b"".join(map(self.pieces.__getitem__, rest))
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode new pieces in one go, and cut the ids where the pieces end."""
+        self.chars += sum(map(len, pieces))
+        if self.odd("".join(pieces)):
+            self.known.update((p, self._whole(" " + p)) for p in pieces if self.odd(p))
+            pieces = [p for p in pieces if p not in self.known]
+        joined = self.between.join(["", *pieces])
+        if self.words:  # a space after each word; white space is no part of them
+            joined = self.words.sub(r"\g<0> ", joined.lower())
+        data = np.frombuffer(joined.encode("utf-8", "surrogatepass"), np.uint8)
+        counted = data >= 32 if self.words else np.ones(len(data), bool)
+        before = np.concatenate([[0], np.cumsum(counted)])
+        bounds = before[np.append(np.flatnonzero(data == ord(self.between)), len(data))]
+        ids = self.merges.encode_to_numpy(joined)
+        places = (4 * np.searchsorted(np.cumsum(self.sizes[ids]), bounds, "right")).tolist()
+        stream = ids.tobytes()
+        self.known.update(zip(pieces, [stream[a:b] for a, b in zip(places, places[1:])]))
+
+
+def encoded(encoder: TextEncoder, batch: pa.RecordBatch) -> Iterator[tuple[int, bytes]]:
+    """Each row's id (first column) with the ids of its text (second column)."""
+    return zip(batch.column(0).to_pylist(), encoder.encode(t.as_py() for t in batch.column(1)))

@@ -6,7 +6,7 @@ n-grams is computed once per distinct word, and kept until the table is full.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -15,7 +15,7 @@ import numpy as np
 CHUNK_CHARS = 1_000_000
 
 
-def chunks(texts: Sequence[str], chars: int = CHUNK_CHARS) -> Iterator[list[str]]:
+def chunks(texts: Iterable[str], chars: int = CHUNK_CHARS) -> Iterator[list[str]]:
     """Consecutive texts in lists of about ``chars`` characters (or one longer text)."""
     part: list[str] = []
     size = 0

@@ -49,7 +49,7 @@ def test_word_caches_give_the_tokenizers_ids(name):
     parts = [" ", "  ", "\n", "\t", "a", "Word", "é", ".", "'s", "12", "²", "!", "汉", "\r\n", "İ", "́", "Σ", "\x1c", "<|endoftext|>"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(12))) for _ in range(3000)] + [t or "" for t in ODD]
     expected = encoder.tokenizer.encode_batch(texts, add_special_tokens=False)
-    assert [array("I", encoder.encode(t)).tolist() for t in texts] == [e.ids for e in expected]
+    assert [array("I", ids).tolist() for ids in encoder.encode(texts)] == [e.ids for e in expected]
 
 
 @pytest.mark.parametrize("size", [0, 1, 255, 256, 257, 3000])
@@ -67,7 +67,7 @@ def test_token_store_returns_every_document(spark, docs, scratch):
     token_store.write_token_store(docs, f"{scratch}/store", file, 2)
     encoder, start, expected = TextEncoder(file), 0, []
     for doc_id, text in sorted((r.doc_id, r.text or "") for r in docs.collect()):
-        ids = encoder.encode(text) + b"\2\0\0\0"
+        ids = next(encoder.encode([text])) + b"\2\0\0\0"
         expected.append((doc_id, start, len(ids) // 4, zlib.crc32(ids)))
         start += len(ids) // 4
     assert sorted(map(tuple, token_store.read_token_store(spark, f"{scratch}/store").collect())) == expected
@@ -94,7 +94,7 @@ def test_packed_sequences_hold_the_documents_ids(spark, docs, scratch):
     for p in sorted(pieces, key=lambda p: (p.doc_id, p.start)):
         found[p.doc_id] += p.ids
     end = jobs.PACKING_END.to_bytes(4, "little")
-    assert found == {r.doc_id: encoder.encode(r.text or "") + end for r in docs.collect()}
+    assert found == {r.doc_id: next(encoder.encode([r.text or ""])) + end for r in docs.collect()}
 
 
 def test_language_of_held_out_texts(spark):
