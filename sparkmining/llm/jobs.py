@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmining.llm import alignment, chat, contamination, language_id, near_duplicates, packing, page_text, quality, token_store, toxicity
+from sparkmining.llm import alignment, chat, contamination, jaccard_join, language_id, near_duplicates, packing, page_text, quality, spelling, token_store, toxicity
 from sparkmining.llm.tables import held_out, read, stored
 from sparkmining.llm.tokens import tokenizer_path
 from sparkmining.session import new_run_dir
@@ -103,3 +103,13 @@ def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Align the tokens of two tokenizers in every document."""
     files = tokenizer_path(PACKING_TOKENIZER), tokenizer_path(PIECE_TOKENIZER)
     return alignment.align_corpus(read(spark, tables_dir, "documents"), *files)
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group the words of all documents by spelling."""
+    return spelling.spelling_variants(read(spark, tables_dir, "documents"))
+
+
+def similar_text_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Join all documents that have most of their word shingles in common."""
+    return jaccard_join.jaccard_groups(read(spark, tables_dir, "documents"))
