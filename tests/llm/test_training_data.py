@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import time
 import zlib
 from array import array
 from collections import defaultdict
@@ -264,6 +265,16 @@ def test_pages_lose_what_they_share_and_what_markup_names(spark):
     assert found == {1: article, 2: article, 3: "", 4: "Mine", 5: "Yours", 6: "Top line\n\nAlone\n\nBottom line", 7: ""}
 
 
+def test_article_text_is_not_lost():
+    """Letters that grow in lower case, names that only begin like a menu's, and tags that never end."""
+    page = f"<article>{'İ' * 40}<SCRIPT>x</SCRIPT ><p>Whole text<ul class='share-price'><li>12</ul><div class='related-work'>Other</div><div class='share'>Share</div>"
+    assert page_text.main_text(page, None) == "İ" * 40 + "\n\nWhole text\n\n12\n\nOther"
+    for endless in ("x<y ", 'x<y a=">" ', "x</ ", 'x<y a="'):
+        started = time.process_time()
+        assert page_text.main_text("<p>Text</p>" + endless * (1_000_000 // len(endless)), None).startswith("Text\n\nx<")
+        assert time.process_time() - started < 20
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     rows = [
         (1, "http://A.com:80/p?b=2&a=1#x", 100, 200, {"ETag": '"v1"', "Content-Type": "text/html"}, "one"),
