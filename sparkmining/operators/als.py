@@ -15,6 +15,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkmining.operators.factors import best_items
 from sparkmining.operators.matrix import blocked_top_k_cosine
 from sparkmining.session import ensure_checkpoint_dir
 
@@ -153,17 +154,8 @@ def best_trial(trials: DataFrame):
 
 
 def recommend(model: ALSModel, k: int = 5) -> DataFrame:
-    """Top k items per user by predicted rating: user_id, item_id, score, rank.
-
-    Spark ML keeps a bounded top k per user block while scoring; the final
-    order breaks equal scores by item id.
-    """
-    recs = model.recommendForAllUsers(k).select("user_id", F.explode("recommendations").alias("r"))
-    flat = recs.select(
-        "user_id", F.col("r.item_id").alias("item_id"), F.col("r.rating").cast("double").alias("score")
-    )
-    w = Window.partitionBy("user_id").orderBy(F.desc("score"), F.col("item_id"))
-    return flat.withColumn("rank", F.row_number().over(w).cast("int"))
+    """Top k items per user by predicted rating: user_id, item_id, score, rank."""
+    return best_items(model.userFactors, model.itemFactors, k)
 
 
 def recommend_unseen(recs: DataFrame, als: DataFrame) -> DataFrame:

@@ -88,16 +88,16 @@ def _int_id(c: Column) -> Column:
     return F.when(fits & (value < _INT_LIMIT), value.cast("int"))
 
 
+def int_id_ratings(ratings: DataFrame) -> DataFrame:
+    """``ratings`` with integer ids; rows whose ids are not plain decimal integers below 2^31 are left out."""
+    typed = ratings.withColumns({c: _int_id(F.col(c)) for c in ("user_id", "item_id")})
+    return typed.filter(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
+
+
 def als_ratings(ratings: DataFrame) -> DataFrame:
     """Integer-id ratings for matrix factorisation, one per (user, item).
 
-    Rows whose ids are not plain decimal integers below 2^31 are left out; each
-    (user_id, item_id) keeps its greatest rating. Columns: user_id int, item_id int,
-    rating double.
+    Each (user_id, item_id) keeps its greatest rating. Columns: user_id int, item_id
+    int, rating double.
     """
-    typed = ratings.select(
-        _int_id(F.col("user_id")).alias("user_id"),
-        _int_id(F.col("item_id")).alias("item_id"),
-        "rating",
-    ).filter(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
-    return typed.groupBy("user_id", "item_id").agg(F.max("rating").alias("rating"))
+    return int_id_ratings(ratings).groupBy("user_id", "item_id").agg(F.max("rating").alias("rating"))

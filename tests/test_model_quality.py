@@ -25,9 +25,11 @@ def test_upsert_keeps_other_cells_and_rises(spark):
             assert before[cell] == (value, version)
 
 
-def test_saved_model_answers_again_without_a_fit(spark, monkeypatch):
+def test_best_model_serves_all_requests_without_another_fit(spark, monkeypatch):
     tables = data_dir("sf0.001")
-    first = model_jobs.served_answers(spark, tables).collect()
+    chosen = model_jobs.fit_best_als(spark, tables).collect()
+    assert len(chosen) == 1 and chosen[0].iters > 0
     monkeypatch.delattr(model_jobs.alsops, "train_als")
-    assert sorted(first) == sorted(model_jobs.served_answers(spark, tables).collect())
+    first = model_jobs.served_answers(spark, tables).collect()
+    assert model_jobs.als_recommend(spark, tables).count() == sum(r.call == "user" for r in first)
     assert {r.call for r in first} == {"user", "item"}
