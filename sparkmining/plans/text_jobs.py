@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmining.operators import sketches, text
+from sparkmining.operators import document_similarity, sketches, text
 from sparkmining.session import new_run_dir, save_table
 from sparkmining.sources.versioned import VersionedTable
 from sparkmining.sources import cells as cellstore
@@ -165,3 +165,10 @@ def approx_top_terms(spark: SparkSession, tables_dir: str, k: int = 100) -> Data
     return sketches.frequent_items(tokens.select("term"), "term", k).withColumnRenamed(
         "estimate", "est_total"
     )
+
+
+def similar_documents(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Each document's k nearest documents by the words that remain without stopwords."""
+    frequencies = text.term_frequencies(tokens_without_stopwords(spark, tables_dir))
+    tf = save_table(frequencies, f"{new_run_dir(spark, 'similar_documents')}/frequencies")
+    return document_similarity.similar_documents(tf, k)
