@@ -7,7 +7,7 @@ Spark ML, so Catalyst plans, prunes and pushes down the work. Subpackages:
   and the text layouts jobs exchange.
 - ``functions``: reusable column expressions (parsing, number formatting).
 - ``operators``: the relational building blocks (text, item-CF, ALS, matrices,
-  graphs, ranking, skew handling, sketches).
+  graphs, ranking, skew handling).
 - ``plans``: whole jobs that read the tables of a folder and return a result.
 - ``streaming``: Structured Streaming versions of ingestion and incremental jobs.
 """

@@ -129,6 +129,16 @@ def document_keywords(index: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("doc", "term", "tf", "score", F.col("rank").cast("int"))
 
 
+def frequent_terms(tokens: DataFrame, k: int = 100, tracked: int = 50_000) -> DataFrame:
+    """The k most frequent terms and their counts, estimated in one pass: term, estimate.
+
+    Spark's summary keeps about ``tracked`` terms however many there are; an estimate
+    is off by 3.5 rows in ``tracked`` at most.
+    """
+    top = tokens.agg(F.expr(f"approx_top_k(term, {k}, {tracked})").alias("top"))
+    return top.select(F.explode("top").alias("t")).select("t.item", "t.count").toDF("term", "estimate")
+
+
 def merge_frequencies(existing: DataFrame, batch: DataFrame) -> DataFrame:
     """Add a batch's (term, doc, tf) counts to existing ones, per (term, doc)."""
     return (

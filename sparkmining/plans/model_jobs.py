@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmining.operators import als as alsops
-from sparkmining.operators import evaluation, factors, itemcf, matrix, sketches
+from sparkmining.operators import evaluation, factors, itemcf, matrix
 from sparkmining.session import new_run_dir, save_table, shared_root
 from sparkmining.sources import ratings as rsrc
 from sparkmining.sources import stages, text_sinks
@@ -32,17 +32,13 @@ def _summary(als: DataFrame) -> DataFrame:
     )
 
 
-def approx_rating_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exact rating count; user and item counts from bottom-k distinct sketches.
-
-    Three one-row results come back to the driver and form the answer row.
-    """
-    als = als_ratings(spark, tables_dir).persist()
-    n = als.count()
-    users = sketches.distinct_count_estimate(als, "user_id").first()["estimate"]
-    items = sketches.distinct_count_estimate(als, "item_id").first()["estimate"]
-    als.unpersist()
-    return spark.createDataFrame([(n, users, items)], "n_ratings long, n_users long, n_items long")
+def approx_rating_summary(spark: SparkSession, tables_dir: str, error: float = 0.004) -> DataFrame:
+    """Exact rating count, with user and item counts estimated at a relative standard error of ``error``."""
+    return als_ratings(spark, tables_dir).agg(
+        F.count(F.lit(1)).alias("n_ratings"),
+        F.approx_count_distinct("user_id", error).alias("n_users"),
+        F.approx_count_distinct("item_id", error).alias("n_items"),
+    )
 
 
 def split_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmining.operators import document_similarity, sketches, text
+from sparkmining.operators import document_similarity, text
 from sparkmining.session import new_run_dir, save_table
 from sparkmining.sources.versioned import VersionedTable
 from sparkmining.sources import cells as cellstore
@@ -160,11 +160,9 @@ def merge_into_index(store: VersionedTable, new_lines: DataFrame) -> DataFrame:
 
 
 def approx_top_terms(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
-    """Estimated 100 most frequent terms with bounded-memory frequent-item summaries."""
+    """Estimated 100 most frequent terms, in one pass of bounded memory."""
     tokens = text.tokenize(corpus.read_corpus(spark, tables_dir))
-    return sketches.frequent_items(tokens.select("term"), "term", k).withColumnRenamed(
-        "estimate", "est_total"
-    )
+    return text.frequent_terms(tokens, k).withColumnRenamed("estimate", "est_total")
 
 
 def similar_documents(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:

@@ -6,7 +6,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from sparkmining.operators import sketches, text
+from sparkmining.operators import text
 from sparkmining.sources import cells as cellstore
 from sparkmining.sources import corpus, text_sinks
 from sparkmining.sources.tables import CORPUS_LINES
@@ -123,17 +123,16 @@ def test_export_cells_in_key_order(spark, scratch):
     assert written == "B\t\na\t3\na\t2\nb\t1\n"
 
 
-def test_frequent_items_error_bound(spark):
+def test_frequent_terms_error_bound(spark):
     # Zipf-like made-up tokens: key k appears about 2000 / k times.
-    rows = [(f"k{k}",) for k in range(1, 400) for _ in range(max(1, 2000 // k))]
+    rows = [(f"k{k}",) for k in range(1, 4000) for _ in range(max(1, 2000 // k))]
     df = spark.createDataFrame(rows, "term string").repartition(4)
     n = df.count()
-    est = {r["term"]: r["estimate"] for r in sketches.frequent_items(df, "term", 20, counters=50).collect()}
+    found = {r["term"]: r["estimate"] for r in text.frequent_terms(df, 20, tracked=1000).collect()}
     exact = {r["term"]: r["count"] for r in df.groupBy("term").count().collect()}
-    for term, value in est.items():
-        assert exact[term] - n / 51 <= value <= exact[term]
-    top = sorted(exact, key=lambda t: -exact[t])[:10]
-    assert set(top) <= set(est)
+    assert len(found) == 20 and set(sorted(exact, key=lambda t: -exact[t])[:10]) <= set(found)
+    assert all(abs(exact[term] - value) <= 3.5 * n / 1024 for term, value in found.items())
+    assert text.frequent_terms(df.filter("false")).count() == 0
 
 
 def test_conjunctive_search(spark):
@@ -146,14 +145,6 @@ def test_conjunctive_search(spark):
     assert got == [(1, "a", 3), (1, "b", 2), (2, "b", 1), (2, "c", 2)]
 
 
-def test_distinct_sketch(spark):
-    df = spark.createDataFrame([(i % 30_000,) for i in range(90_000)], "x long").repartition(6)
-    small = sketches.distinct_count_estimate(df, "x", k=40_000).first()["estimate"]
-    assert small == 30_000
-    est = sketches.distinct_count_estimate(df, "x", k=4_000).first()["estimate"]
-    assert abs(est - 30_000) <= 0.08 * 30_000
-
-
 def test_text_files_are_documents_named_by_their_files(spark, scratch):
     for name, text in (("a b+c%20.txt.segmented", "x y\r\n\nz\n"), ("plain", "x\n")):
         Path(scratch, name).write_bytes(text.encode())
