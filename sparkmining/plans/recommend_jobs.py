@@ -56,18 +56,17 @@ def cooccurrence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def partial_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = ratings(spark, tables_dir)
-    return itemcf.partial_scores(itemcf.cooccurrence(r), r)
+    # The product join looks for hot items first, so its costly side is stored.
+    counts = save_table(itemcf.cooccurrence(r), f"{new_run_dir(spark, 'partial_scores')}/cooccurrence")
+    return itemcf.partial_scores(counts, r)
 
 
 def item_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = ratings(spark, tables_dir)
-    return itemcf.item_scores(itemcf.partial_scores(itemcf.cooccurrence(r), r))
+    return itemcf.item_scores(partial_scores(spark, tables_dir))
 
 
 def unseen_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = ratings(spark, tables_dir)
-    scores = itemcf.item_scores(itemcf.partial_scores(itemcf.cooccurrence(r), r))
-    return itemcf.exclude_seen(scores, r)
+    return itemcf.exclude_seen(item_scores(spark, tables_dir), ratings(spark, tables_dir))
 
 
 def top_k_per_user(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:

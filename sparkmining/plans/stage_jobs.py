@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmining.operators import graph, itemcf
-from sparkmining.session import new_run_dir
+from sparkmining.session import new_run_dir, save_table
 from sparkmining.sources import edges as esrc
 from sparkmining.sources import ratings as rsrc
 from sparkmining.sources import stages
@@ -14,25 +14,23 @@ from sparkmining.sources import stages
 SAVED_LAYOUTS = ("user_vectors", "cooccurrence", "scores", "adjacency", "count")
 
 
-def stage_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """The table behind each layout, computed from the raw rating and edge lines."""
-    r = rsrc.read_ratings(spark, tables_dir)
-    cooc = itemcf.cooccurrence(r)
-    simple = graph.undirected_edges(esrc.read_edges(spark, tables_dir))
-    return {
-        "user_vectors": itemcf.user_vectors(r),
-        "cooccurrence": cooc,
-        "scores": itemcf.item_scores(itemcf.partial_scores(cooc, r)),
-        "adjacency": graph.adjacency_lists(simple),
-        "count": graph.triangle_count(simple),
-    }
-
-
 def write_all_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write each layout to its own folder; returns the written layout and line rows."""
+    """Write each layout to its own folder; returns the written layout and line rows.
+
+    Stages that build on others start from the saved ones.
+    """
     root = new_run_dir(spark, "stages")
-    for layout, table in stage_tables(spark, tables_dir).items():
+
+    def saved(table: DataFrame, layout: str) -> DataFrame:
         stages.write_stage(table, f"{root}/{layout}", layout)
+        return stages.read_stage(spark, f"{root}/{layout}", layout)
+
+    r = rsrc.read_ratings(spark, tables_dir)
+    saved(itemcf.user_vectors(r), "user_vectors")
+    saved(itemcf.item_scores(itemcf.partial_scores(saved(itemcf.cooccurrence(r), "cooccurrence"), r)), "scores")
+    simple = save_table(graph.undirected_edges(esrc.read_edges(spark, tables_dir)), f"{root}/edges")
+    saved(graph.adjacency_lists(simple), "adjacency")
+    saved(graph.triangle_count(simple), "count")
     return written_lines(spark, root)
 
 
