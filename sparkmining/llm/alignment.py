@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmining.llm.tables import stored
-from sparkmining.llm.tokens import TextEncoder
+from sparkmining.llm.tokens import worker_encoder
 from sparkmining.llm.wordcache import chunks
 
 # Characters aligned at a time; their tokens take some 100 bytes a character.
@@ -102,7 +102,7 @@ def _group_texts(a: _Side, b: _Side, closed: tuple[np.ndarray, np.ndarray], name
 
 def _aligner(byte_file: str, piece_file: str):
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, second = TextEncoder(byte_file), PieceEncoder(piece_file)
+        first, second = worker_encoder(byte_file), PieceEncoder(piece_file)
         spelled = [first.spelled(), second.spelled]
         sizes = [np.array([len(s) for s in table], np.int64) for table in spelled]
         numbers = [str(i) for i in range(max(map(len, spelled)))]
@@ -128,6 +128,7 @@ def _aligner(byte_file: str, piece_file: str):
                 columns = [doc_ids[at : at + len(texts)], a.counts, b.counts, groups, digests, parts]
                 at += len(texts)
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "links"])
+        first.forget()
 
     return align
 

@@ -25,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkmining.llm.tokens import TextEncoder, encoded
+from sparkmining.llm.tokens import encoded, worker_encoder
 from sparkmining.session import new_run_dir
 
 CAPACITY = 2048
@@ -108,7 +108,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
     folder = new_run_dir(docs.sparkSession, "packed_sequences")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = TextEncoder(tokenizer_file), int(end_id).to_bytes(4, "little")
+        encoder, end = worker_encoder(tokenizer_file), int(end_id).to_bytes(4, "little")
         bins = _Bins(0, capacity)
         for batch in batches:
             for doc_id, ids in encoded(encoder, batch):
@@ -119,6 +119,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
                     start += length
                 if len(bins.done) >= 500:
                     yield bins.batch()
+        encoder.forget()
         yield from _finish(bins)
 
     steps = [docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(cut, _COLUMNS)]

@@ -32,7 +32,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkmining.llm.tokens import TextEncoder, encoded
+from sparkmining.llm.tokens import encoded, worker_encoder
 
 BLOCK, ROWS, LANES = 256, 32, 8
 PERCENTILE = 95
@@ -115,7 +115,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     )
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = TextEncoder(tokenizer_file), np.uint32(end_id).tobytes()
+        encoder, end = worker_encoder(tokenizer_file), np.uint32(end_id).tobytes()
         shard, start, first = TaskContext.get().partitionId(), 0, None
         ids, lengths, streams, size = [], [], [], 0
 
@@ -139,6 +139,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
                     yield record()
                     start += size
                     ids, lengths, streams, size = [], [], [], 0
+        encoder.forget()
         if ids:
             yield record()
 

@@ -17,6 +17,7 @@ import os
 import re
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -82,14 +83,19 @@ class TextEncoder:
         """The ids of each text."""
         for part in chunks(texts):
             cut = [_CUT.split(t) if _RUN.search(t) else t.split(" ") for t in part]
-            firsts = [self._whole(pieces.pop(0)) for pieces in cut]
+            # Only a tokenizer that keeps spaces treats a text's first piece in a way of its own.
+            firsts = [b"" if self.words else self._whole(pieces.pop(0)) for pieces in cut]
             if self.chars > CACHE_CHARS:
-                self.known.clear()
-                self.chars = 0
+                self.forget()
             self._learn(list(set(chain.from_iterable(cut)).difference(self.known)))
             for first, pieces in zip(firsts, cut):
                 yield first + b"".join(map(self.known.__getitem__, pieces))
 
+    def forget(self) -> None:
+        """Free the remembered pieces."""
+        self.known.clear()
+        self.chars = 0
+
     def _whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
@@ -112,6 +118,12 @@ class TextEncoder:
         self.known.update(zip(pieces, [stream[a:b] for a, b in zip(places, places[1:])]))
 
 
+@lru_cache(maxsize=1)
+def worker_encoder(path: str) -> TextEncoder:
+    """The encoder that a worker process keeps for its next tasks; each task lets it forget its pieces."""
+    return TextEncoder(path)
+
+
 def encoded(encoder: TextEncoder, batch: pa.RecordBatch) -> Iterator[tuple[int, bytes]]:
     """Each row's id (first column) with the ids of its text (second column)."""
     return zip(batch.column(0).to_pylist(), encoder.encode(t.as_py() for t in batch.column(1)))
