@@ -1,9 +1,8 @@
 """Structured Streaming jobs: validated ingestion and incrementally kept results.
 
-Every job reads a line stream, does its work per micro-batch in
-``foreachBatch`` and writes each batch's output under ``batch_id=<n>`` of its
-table, replacing that folder if the batch is replayed. With the checkpointed
-source offsets this makes each line count exactly once across stops and
-restarts. Additive results (counts) are stored as per-batch deltas and summed
-on read.
+Every job reads a line stream and does its work per micro-batch in
+``foreachBatch``. With the checkpointed source offsets each line counts exactly
+once across stops and restarts: ingested lines and daily counts are written under
+``batch_id=<n>``, which a replayed batch replaces, and index counts, co-occurrence
+and triangles are kept in bucketed tables that skip batches applied before.
 """
