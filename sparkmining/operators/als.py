@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmining.operators.factors import best_items
-from sparkmining.operators.matrix import blocked_top_k_cosine
+from sparkmining.operators.nearest import top_k_cosine
 from sparkmining.session import ensure_checkpoint_dir
 
 SEED = 111
@@ -168,7 +168,7 @@ def recommend_unseen(recs: DataFrame, als: DataFrame) -> DataFrame:
 def similar_items(model: ALSModel, k: int = 5) -> DataFrame:
     """Each item's k nearest items by cosine of their factors."""
     items = model.itemFactors.select(F.col("id"), F.col("features"))
-    ranked = blocked_top_k_cosine(items, k)
+    ranked = top_k_cosine(items, k)
     return ranked.select(
         F.col("item_id").cast("int"), F.col("neighbor_id").cast("int"), "similarity", "rank"
     )
