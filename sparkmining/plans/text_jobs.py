@@ -58,6 +58,18 @@ def build_inverted_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return index
 
 
+def index_text_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Index a folder of segmented text files, each document named by its file.
+
+    Stores the index and writes it as text. Files whose names differ only in the
+    segmented suffix form one document. The folder is only read.
+    """
+    out = new_run_dir(spark, "folder_index")
+    index = save_table(text.inverted_index(corpus.read_corpus_files(spark, folder)), f"{out}/index")
+    text_sinks.write_index(index, f"{out}/text")
+    return index
+
+
 def index_text_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the index as gzip-compressed text; returns the formatted rows."""
     out = new_run_dir(spark, "index_text")

@@ -29,7 +29,8 @@ def read_corpus_files(spark: SparkSession, path: str) -> DataFrame:
     """Scan a folder of segmented text files into document-tagged lines.
 
     Each line is tagged with its file's base name, URL-decoded from the
-    scan metadata. Columns: doc, file_name, text.
+    scan metadata. Columns: doc, file_name, line_no, text; line_no is null, since a
+    large file is scanned in parts.
     """
     raw = spark.read.option("lineSep", "\n").text(path)
     named = raw.select(
@@ -41,6 +42,7 @@ def read_corpus_files(spark: SparkSession, path: str) -> DataFrame:
     return named.select(
         doc_name("file_name").alias("doc"),
         "file_name",
+        F.lit(None).cast("long").alias("line_no"),
         "text",
     )
 

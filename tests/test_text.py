@@ -7,6 +7,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from sparkmining.operators import text
+from sparkmining.plans import text_jobs
 from sparkmining.sources import cells as cellstore
 from sparkmining.sources import corpus, text_sinks
 from sparkmining.sources.tables import CORPUS_LINES
@@ -150,3 +151,10 @@ def test_text_files_are_documents_named_by_their_files(spark, scratch):
         Path(scratch, name).write_bytes(text.encode())
     rows = corpus.read_corpus_files(spark, scratch).collect()
     assert sorted((r.doc, r.text) for r in rows) == [("a b+c%20", ""), ("a b+c%20", "x y\r"), ("a b+c%20", "z"), ("plain", "x")]
+
+
+def test_index_of_a_text_folder(spark, scratch):
+    for name, text in (("a.txt.segmented", "x y x\n\n"), ("a", "x"), ("b 1%+", "y\n")):
+        Path(scratch, name).write_text(text)
+    index = {r.term: (r.postings, r.total_tf, r.doc_freq) for r in text_jobs.index_text_folder(spark, scratch).collect()}
+    assert index == {"x": ([("a", 3)], 3, 1), "y": ([("a", 1), ("b 1%+", 1)], 2, 2)}
