@@ -71,11 +71,11 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measure every document and say whether the quality rules keep it."""
-    judged = quality.judge(read(spark, tables_dir, "documents").select("doc_id", "text"))
-    return judged.select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        F.expr(quality.RULES["too_short_or_repetitive"]).alias("base_failed"), "kept", "rejected_by",
-    )
+    docs = quality.with_measures(read(spark, tables_dir, "documents").select("doc_id", "text"))
+    judged = quality.judge(docs, measured=quality.REPORTED)
+    short = quality.RULES["too_short"](F.col("n_words"))
+    repetitive = quality.RULES["repetitive"](F.col("n_words"), F.col("n_repeat_words"))
+    return judged.select("doc_id", *quality.REPORTED, (short | repetitive).alias("base_failed"), "kept")
 
 
 def described_conversations(turns: DataFrame) -> DataFrame:

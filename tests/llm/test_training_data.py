@@ -145,14 +145,28 @@ def test_quality_measures_and_any_order_of_rules(spark, docs):
     draw = random.Random(4)
     rows = [(100 + i, "".join(draw.choices(["a ", "b ", "c\n", "#", "\x0b"], k=draw.randrange(80)))) for i in range(300)]
     table = docs.select("doc_id", "text").union(spark.createDataFrame(rows, "doc_id long, text string"))
-    judged = quality.judge(table)
-    for r in judged.collect():
+    measured = quality.with_measures(table)
+    judged = quality.judge(measured, measured=quality.REPORTED).collect()
+    for r in judged:
+        n_words, word_chars, n_repeat_words, n_symbols, n_dup_lines = measures(r.text)
         assert (r.n_words, r.word_chars, r.n_repeat_words, r.n_symbols, r.n_dup_lines) == measures(r.text)
-    turned = quality.judge(table, dict(reversed(quality.RULES.items())))
-    assert judged.select("doc_id", "kept").exceptAll(turned.select("doc_id", "kept")).isEmpty()
+        bad = n_words < 50 or 2 * n_repeat_words > n_words or 10 * n_symbols > n_words or 2 * n_dup_lines > (r.text or "").count("\n") + 1
+        assert r.kept == (not bad and 2 * n_words <= word_chars <= 15 * n_words)
+    expected = sorted((r.doc_id, r.kept) for r in judged)
+    for rules in (quality.RULES, dict(reversed(quality.RULES.items()))):
+        verdicts = table.select("doc_id", quality.rejected_by(rules).isNull())
+        assert sorted(map(tuple, verdicts.collect())) == expected
+    assert quality.judge(table.withColumn("n_words", F.lit("mine"))).filter("n_words = 'mine'").count() == len(expected)
     assert quality.judge(table.filter("false")).count() == 0
 
 
+def test_a_rejected_text_is_not_measured_again(spark):
+    """The second rule fails on every text that it looks at."""
+    rules = {"too_short": quality.RULES["too_short"], "fails": lambda text: F.raise_error(text).cast("boolean")}
+    short = spark.createDataFrame([("a b",), (None,)], "text string")
+    assert [r[0] for r in short.select(quality.rejected_by(rules)).collect()] == ["too_short"] * 2
+
+
 def test_repeated_windows_with_a_like_hash_between_them(spark):
     """Two windows whose hashes begin with the same 36 bits, one of them before and after the other."""
     hashed = spark.range(2_000_000).select("id", F.expr("shiftright(xxhash64(concat('w', id), 'x', 'y'), 28)").alias("h"))
@@ -175,18 +189,24 @@ def test_automaton_finds_what_a_plain_search_finds():
                 if tuple(text[at : at + size]) in windows:
                     hit.update(range(at, at + size))
                     found.add(item)
+        spans, ids = contamination.ItemAutomaton(items).search([*text, "?", *text])
+        assert spans[len(spans) // 2 :] == [[a + len(text) + 1, b + len(text) + 1] for a, b in spans[: len(spans) // 2]]
         spans, ids = contamination.ItemAutomaton(items).search(text)
         assert {p for a, b in spans for p in range(a, b)} == hit and ids == found
 
 
 def test_benchmark_passages_are_cut_or_their_documents_dropped(spark, docs, monkeypatch):
-    monkeypatch.setattr(contamination, "BLOCK_WORDS", 10)  # an automaton for each item
+    monkeypatch.setattr(contamination, "BLOCK_WORDS", 10)  # several automata
+    monkeypatch.setattr(contamination, "PART_WORDS", 3)  # windows in different parts of an item
     item = words(20, 77)
-    benchmark = spark.createDataFrame([(1, item), (2, None), (3, words(20, 78)), (4, "")], "item_id long, text string")
+    benchmark = spark.createDataFrame([(1, item), (2, None), (3, words(20, 78)), (4, ""), (None, words(14, 79))], "item_id long, text string")
     more = spark.createDataFrame([(50, f"{words(900, 5)} {item.upper()} end", "", ""), (51, item, "", "")], docs.schema)
     kept = {r.doc_id: r for r in contamination.remove_benchmark(docs.union(more), benchmark).collect()}
     assert 51 not in kept and kept[50].text == f"{words(900, 5)}  end" and set(kept) >= set(range(14))
     assert kept[0].text is None and kept[0].hits == "hits"
+    marked = contamination.mark_benchmark_words(more, benchmark)
+    assert {(r.doc_id, len(r.hits), *r.items) for r in marked.filter("doc_id >= 50").collect()} == {(50, 1, 1), (51, 1, 1)}
+    assert contamination.mark_benchmark_words(more, benchmark.filter("false")).filter("n_words > 0 AND size(hits) = 0").count() == 2
 
 
 def shingles(text):
