@@ -101,9 +101,10 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     updates = F.map_filter("own_headers", lambda name, _: name.isin(*UPDATED))
     kept = F.map_filter(F.col("r.headers"), lambda name, _: ~F.array_contains(F.map_keys(updates), name))
     headers = F.when(F.col("r").isNotNull(), F.map_concat(kept, updates)).otherwise(F.col("own_headers"))
-    # A revisit without a response matches nothing; its own id spreads such rows over the tasks.
-    spread = F.when(F.col("response_id").isNull(), F.xxhash64("record_id")).otherwise(0)
-    judged, stored = judged.withColumn("spread", spread), stored.withColumn("spread", F.lit(0).cast("long"))
-    return judged.join(stored, ["response_id", "spread"], "left").select(
+    # A revisit without a response matches nothing: its key of two ids, where responses have one, spreads such rows over the tasks.
+    unmatched = F.array("record_id", "record_id")
+    judged = judged.withColumn("join_key", F.when(F.col("response_id").isNull(), unmatched).otherwise(F.array("response_id")))
+    stored = stored.select(F.array("response_id").alias("join_key"), "r")
+    return judged.join(stored, "join_key", "left").select(
         "record_id", "url", "captured_at", "status", "response_id", headers.alias("headers"), F.col("r.page").alias("page")
     )
