@@ -1,5 +1,7 @@
 """Evaluation golden cases and ALS invariants on a planted low-rank matrix."""
 
+import os
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -54,3 +56,18 @@ def test_tuning_picks_lowest(spark):
     assert [r["grid_index"] for r in rows] == [0, 1]
     best = als.best_trial(trials)
     assert best["rmse"] == min(r["rmse"] for r in rows)
+
+
+def test_a_longer_fit_leaves_no_more_shuffle_files(spark):
+    ratings = _planted(spark).persist()
+
+    def left(iters: int) -> int:
+        """Shuffle files that a fit leaves in this machine's block folders."""
+        def files() -> set[str]:
+            folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+            return {f for top in folders for _, _, names in os.walk(top) for f in names if f.startswith("shuffle_") and f.endswith(".data")}
+        before = files()
+        als.train_als(ratings, rank=2, iters=iters, blocks=2)
+        return len(files() - before)
+
+    assert left(9) <= left(2) + 2
