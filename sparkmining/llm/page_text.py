@@ -9,9 +9,11 @@ part, for its words often differ; other lines must have the same text. Parts tha
 their markup names go even where the neighbour lacks them, or where there is none.
 
 Lines inside an ``article`` or ``main`` element are never compared: two articles may
-well share paragraphs, or be copies, and such text is content. If a page has such an
-element, its text is that element's; if not, it is what the comparison leaves, or all
-of it when the neighbour is a copy.
+well share paragraphs, or be copies, and such text is content. The text of a page is
+these lines and those that the comparison leaves, such as a headline above the article.
+Where no line is shared, there is no neighbour or one of another layout: then an article
+stands alone, and a page without one keeps all its text, as it does when the neighbour
+is a copy.
 
 Null and empty pages give an empty text; a null URL counts as an empty one. Rows that
 repeat a page or its id are each extracted, and compared with the same neighbour. An
@@ -190,13 +192,13 @@ def _lengths(a: list[int], b: list[int]) -> list[int]:
 def main_text(page: str, near: list[int] | None) -> str:
     """Text of ``page`` without what it shares with a near page, given by its line keys."""
     lines = page_lines(page)
-    kept = [text for where, _, text in lines if where == ARTICLE]
-    if not kept:
-        outside = _keys(lines)
-        shared = common_places(outside, near) if near else set()
-        free = [(i, text) for i, (where, _, text) in enumerate(lines) if where == FREE]
-        kept = [text for i, text in free if i not in shared] or [text for _, text in free]
-    return "\n\n".join(kept)
+    outside = [i for i, (where, _, _) in enumerate(lines) if where != ARTICLE]
+    shared = {outside[i] for i in common_places(_keys(lines), near or [])}
+    article = [text for where, _, text in lines if where == ARTICLE]
+    kept = [text for i, (where, _, text) in enumerate(lines) if where != BESIDE and i not in shared]
+    if article and not shared:
+        kept = article
+    return "\n\n".join(kept or [text for where, _, text in lines if where == FREE])
 
 
 def _line_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

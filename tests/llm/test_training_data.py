@@ -285,6 +285,14 @@ def test_pages_lose_what_they_share_and_what_markup_names(spark):
     assert found == {1: article, 2: article, 3: "", 4: "Mine", 5: "Yours", 6: "Top line\n\nAlone\n\nBottom line", 7: ""}
 
 
+def test_the_neighbour_tells_which_lines_around_an_article_are_the_pages_own(spark):
+    page = "<nav>Menu {0}</nav><div>Our paper</div><h1>Headline {0}</h1><article><p>Same<p>Body {0}</article><div>Read on</div><footer>f</footer>"
+    other = "<div>Shop</div><article>Shoes</article>"
+    rows = [(1, "http://a.com/n/1", page.format(1)), (2, "http://a.com/n/2", page.format(2)), (3, "http://b.com/1", page.format(3)), (4, "http://b.com/2", other)]
+    found = {r.page_id: r.text for r in page_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {1: "Headline 1\n\nSame\n\nBody 1", 2: "Headline 2\n\nSame\n\nBody 2", 3: "Same\n\nBody 3", 4: "Shoes"}
+
+
 def test_article_text_is_not_lost():
     """Letters that grow in lower case, names that only begin like a menu's, and tags that never end."""
     page = f"<article>{'İ' * 40}<SCRIPT>x</SCRIPT ><p>Whole text<ul class='share-price'><li>12</ul><div class='related-work'>Other</div><div class='share'>Share</div>"
