@@ -51,6 +51,15 @@ def test_repeats_multiply_counts_and_max_rating_scores(spark):
     assert partial[("a", "b")] == 2 * 3.0
 
 
+def test_cooccurrence_sums_pairs_where_they_are_made(spark):
+    r = ratings_of(spark, ["u,a,1", "u,a,3", "u,b,2", "a,b,1", "a,c,1", "v,c,0", "v,a,-2"])
+    cooc = itemcf.cooccurrence(r)
+    assert sorted(cooc.collect()) == sorted(itemcf.joined_cooccurrence(r).collect())
+    # The counts leave their tasks finished: no pair of a single user is moved to be summed.
+    above = cooc._jdf.queryExecution().optimizedPlan().toString().partition("MapInArrow")
+    assert above[1] and "Aggregate" not in above[0] and "Join" not in above[0]
+
+
 def test_dirty_lines_and_reasons(spark):
     # Made-up dirty lines, one per rule.
     lines = [
