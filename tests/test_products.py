@@ -32,3 +32,16 @@ def test_small_blocks_give_the_same_sums(spark):
     left, right = table.selectExpr("a AS row", "b AS key", "value"), table.selectExpr("a AS key", "b AS col", "value")
     expected = left.join(right.withColumnRenamed("value", "other"), "key").groupBy("row", "col").agg(F.sum(F.col("value") * F.col("other")))
     assert sorted(map(tuple, summed_products(left, right, block_entries=10).collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_no_task_takes_more_rows_when_there_are_more(spark):
+    def widest(rows: int) -> int:
+        left = spark.range(rows * 20).selectExpr("id div 20 AS row", "id % 20 AS key", "1.0D AS value")
+        right = spark.range(20).selectExpr("id AS key", "id AS col", "1.0D AS value")
+        sums = summed_products(left, right, group_entries=400)
+        assert sums.count() == rows * 20
+        return sums.groupBy(F.spark_partition_id(), "col").count().agg(F.max("count")).first()[0]
+
+    # A group of 400 entries is 20 rows on average; a hash deals them a little unevenly.
+    assert widest(200) < 50
+    assert widest(800) < 50
